@@ -23,11 +23,12 @@ class Marketplace:
     """Bronze and silver tables of the marketplace feeds."""
 
     def __init__(self, spark: SparkSession, root: str | None,
-                 overrides: dict[str, DataFrame] | None = None):
+                 overrides: dict[str, DataFrame] | None = None,
+                 refined: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
         self.overrides = dict(overrides or {})
-        self._silver: dict[str, DataFrame] = {}
+        self._silver: dict[str, DataFrame] = dict(refined or {})
 
     def bronze(self, entity: Entity) -> DataFrame:
         if entity.name in self.overrides:

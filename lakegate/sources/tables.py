@@ -64,3 +64,37 @@ def write_and_read(df: DataFrame, path: str) -> DataFrame:
     """
     overwrite(df, path)
     return read_path(df.sparkSession, path)
+
+
+def schema_fits(batch: T.StructType, target: T.StructType) -> tuple[bool, str]:
+    """Whether a batch can be appended to a table without changing it: every
+    target column present with the same type (or absent and nullable), and no
+    extra column."""
+    have = {f.name: f for f in batch.fields}
+    want = {f.name: f for f in target.fields}
+    extra = [n for n in have if n not in want]
+    if extra:
+        return False, f"unexpected columns: {', '.join(extra)}"
+    for name, f in want.items():
+        if name not in have:
+            if not f.nullable:
+                return False, f"missing required column {name}"
+            continue
+        if have[name].dataType != f.dataType:
+            return False, (f"column {name} is {have[name].dataType.simpleString()}, "
+                           f"expected {f.dataType.simpleString()}")
+    return True, "fits"
+
+
+def append_if_fits(batch: DataFrame, path: str) -> tuple[bool, str]:
+    """Append ``batch`` to the table at ``path`` only when its schema fits;
+    a batch that does not fit appends nothing.  Absent nullable columns are
+    added as nulls."""
+    target = batch.sparkSession.read.parquet(path).schema
+    ok, why = schema_fits(batch.schema, target)
+    if ok:
+        have = set(batch.columns)
+        cols = [F.col(f.name) if f.name in have else F.lit(None).cast(f.dataType).alias(f.name)
+                for f in target.fields]
+        batch.select(*cols).write.mode("append").parquet(path)
+    return ok, why
