@@ -11,6 +11,7 @@ from lakegate.jobs._io import publish
 from lakegate.operators import incremental as inc
 from lakegate.operators import marts as m
 from lakegate.operators.refine import refine
+from lakegate.operators.replay import backfill_daily, ingestion_days, replay_daily
 from lakegate.plans.layers import Shopper
 from lakegate.quality import audit
 from lakegate.quality import checks as c
@@ -120,19 +121,33 @@ def daily_revenue_incremental(spark: SparkSession, root: str,
 
 
 def daily_revenue_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """Replay the incremental rated revenue run once per ingestion day, in
-    order, and return the final table."""
-    days = sorted({r.d for e in SHOPPER
-                   for r in read_table(spark, root, e.bronze_table)
-                   .select(F.to_date(e.load_col).alias("d")).distinct().collect()})
-    table_dir = f"{new_work_dir(spark, 'backfill')}/fct_daily_revenue"
-    for d in days:
-        end = dt.datetime.combine(d + dt.timedelta(days=1), dt.time())
-        stored = versions.read_current(spark, table_dir)
-        refreshed = inc.recompute_from(stored, _rated_builder(_visible(spark, root, end)),
-                                       RATED_DAY, "transacted_at")
-        versions.write_next(refreshed, table_dir)
-    return versions.read_current(spark, table_dir)
+    """The rated revenue mart as the incremental run, replayed once per
+    ingestion day in order, would have left it (one distributed pass)."""
+    out = backfill_daily(read_table(spark, root, "transactions_raw"),
+                         read_table(spark, root, "reviews_raw"),
+                         read_table(spark, root, "users_raw"),
+                         read_table(spark, root, "fx_rates"))
+    return publish(out, "fct_daily_revenue_backfill")
+
+
+def replay_backfill(spark: SparkSession, root: str,
+                    run_days: list[dt.date] | None = None) -> DataFrame:
+    """The same backfill replayed literally, one merge per ingestion day
+    (exact but one Spark job per day; meant for short histories and checks)."""
+    if run_days is None:
+        run_days = sorted(r.run_day for r in ingestion_days(
+            [(read_table(spark, root, e.bronze_table), e.load_col) for e in SHOPPER]).collect())
+    table_dir = f"{new_work_dir(spark, 'replay')}/fct_daily_revenue"
+
+    def build(until, since):
+        return _rated_builder(_visible(spark, root, until))(since)
+
+    def store(df):
+        versions.write_next(df, table_dir)
+        return versions.read_current(spark, table_dir)
+
+    ends = [dt.datetime.combine(d + dt.timedelta(days=1), dt.time()) for d in run_days]
+    return replay_daily(build, ends, store)
 
 
 def qc_drift(spark: SparkSession, root: str) -> DataFrame:
