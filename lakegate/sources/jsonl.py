@@ -18,8 +18,9 @@ def export_jsonl(df: DataFrame, folder: str) -> None:
 
 
 def read_jsonl(spark: SparkSession, folder: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a JSON Lines folder, with a declared schema when one is given."""
-    reader = spark.read
+    """Read a JSON Lines folder (sub-folders included), with a declared
+    schema when one is given."""
+    reader = spark.read.option("recursiveFileLookup", "true")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(folder)
