@@ -9,8 +9,10 @@ from lakegate.jobs._io import publish
 from lakegate.operators import marts as m
 from lakegate.operators import refine as r
 from lakegate.operators import sessions as s
+from lakegate.operators.pricing_model import train_and_report
 from lakegate.plans.layers import Marketplace, Shopper
 from lakegate.specs import CARDS, ORDER_ITEMS, ORDERS, PAYMENTS, TRANSACTIONS
+from lakegate.session import new_work_dir
 from lakegate.sql import compose
 
 QUANTILE_PROBABILITIES = (0.5, 0.9, 0.99)
@@ -37,6 +39,15 @@ def pricing_features(spark: SparkSession, root: str) -> DataFrame:
                    "pricing_features")
 
 
+def pricing_model_training(spark: SparkSession, root: str) -> DataFrame:
+    """Train the dynamic-pricing model on the pricing features and report its
+    held-out accuracy next to a per-rarity baseline."""
+    mp = Marketplace(spark, root)
+    features = m.pricing_features(mp.silver(CARDS), mp.silver(ORDER_ITEMS), mp.silver(ORDERS))
+    stored = publish(features, "pricing_features")
+    return train_and_report(stored, f"{new_work_dir(spark, 'models')}/pricing_gbt")
+
+
 def fx_normalize(spark: SparkSession, root: str) -> DataFrame:
     """Refined transactions converted to US dollars."""
     return publish(Shopper(spark, root).fx(), "int_fx_normalized")

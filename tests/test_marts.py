@@ -45,3 +45,13 @@ def test_session_revenue_quantiles_are_members_within_rank_error(spark, small_ro
         assert v in values
         ranks = [i + 1 for i, x in enumerate(values) if x == v]
         assert any(abs(r - p * n) <= 0.01 * n + 1 for r in ranks)
+
+
+def test_pricing_model_beats_rarity_baseline_on_held_out_cards(spark):
+    import os
+
+    from conftest import data_root
+    root = os.path.join(data_root(), "sf0.01")
+    rep = {(r.model, r.split): r for r in marts.pricing_model_training(spark, root).collect()}
+    assert rep[("gbt", "held_out")].rows > 0
+    assert rep[("gbt", "held_out")].rmse < rep[("rarity_mean", "held_out")].rmse
