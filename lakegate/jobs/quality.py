@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegate.jobs._io import publish
+from lakegate.operators import refine as r
+from lakegate.operators import sessions as s
 from lakegate.plans import marketplace as mk
 from lakegate.plans import shopper as sp
 from lakegate.plans.layers import Marketplace, Shopper
@@ -16,6 +18,7 @@ from lakegate.quality import checks as c
 from lakegate.quality import reports as rp
 from lakegate.quality.reconcile import as_verdicts
 from lakegate.session import new_work_dir
+from lakegate.sql import compose
 from lakegate.sources.tables import read_table
 from lakegate.specs import (
     CARDS,
@@ -200,3 +203,195 @@ def cast_failure_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+
+
+# Reference SQL (DuckDB) over the stored feeds, one statement per job.
+_SILVER = (("silver_collectors", r.SILVER_COLLECTORS_SQL), ("silver_shops", r.SILVER_SHOPS_SQL),
+           ("silver_cards", r.SILVER_CARDS_SQL), ("silver_orders", r.SILVER_ORDERS_SQL),
+           ("silver_order_items", r.SILVER_ORDER_ITEMS_SQL),
+           ("silver_payments", r.SILVER_PAYMENTS_SQL))
+_STG = (("stg_users", r.STG_USERS_SQL), ("stg_transactions", r.STG_TRANSACTIONS_SQL),
+        ("stg_reviews", r.STG_REVIEWS_SQL))
+
+KEY_UNIQUENESS_CHECK_SQL = """
+SELECT order_id, count(*) AS n_records
+FROM bronze_orders WHERE order_id IS NOT NULL
+GROUP BY order_id HAVING count(*) > 1
+"""
+
+NOT_NULL_CHECK_SQL = compose("""
+SELECT 'silver_collectors' AS table_name, 'email' AS column_name,
+       count(*) FILTER (WHERE email IS NULL) AS failures,
+       CASE WHEN count(*) FILTER (WHERE email IS NULL) > 0 THEN 'warn' ELSE 'pass' END AS status
+FROM silver_collectors
+""", *_SILVER)
+
+RELATIONSHIP_CHECK_SQL = compose("""
+WITH o AS (
+  SELECT count(*) AS n FROM silver_orders c
+  WHERE c.collector_id IS NOT NULL
+    AND c.collector_id NOT IN (SELECT collector_id FROM silver_collectors
+                               WHERE collector_id IS NOT NULL))
+SELECT 'silver_orders' AS table_name, 'collector_id' AS column_name, n AS failures,
+       CASE WHEN n > 150 THEN 'fail' WHEN n > 0 THEN 'warn' ELSE 'pass' END AS status
+FROM o
+""", *_SILVER)
+
+ORPHAN_RATE_CHECK_SQL = compose("""
+WITH o AS (
+  SELECT count(*) AS n FROM silver_orders c
+  WHERE c.collector_id IS NOT NULL
+    AND c.collector_id NOT IN (SELECT collector_id FROM silver_collectors
+                               WHERE collector_id IS NOT NULL)),
+t AS (SELECT count(*) AS n FROM silver_orders)
+SELECT o.n AS orphan_rows, t.n AS total_rows,
+       round(100.0 * o.n / t.n, 3)::DOUBLE AS orphan_pct, 1.5::DOUBLE AS max_orphan_pct
+FROM o, t
+WHERE t.n > 0 AND 100.0 * o.n / t.n > 1.5
+""", *_SILVER)
+
+ROW_COUNT_CHECK_SQL = compose("""
+SELECT count(*) AS row_count, 8000::BIGINT AS min_rows, 12000::BIGINT AS max_rows
+FROM silver_orders HAVING count(*) < 8000 OR count(*) > 12000
+""", *_SILVER)
+
+ACCEPTED_VALUES_CHECK_SQL = compose("""
+SELECT rating AS value, count(*) AS n_records FROM stg_reviews
+WHERE rating IS NOT NULL AND rating NOT IN (1, 2, 3, 4, 5)
+GROUP BY rating
+""", *_STG)
+
+ACCEPTED_RANGE_CHECK_SQL = compose("""
+SELECT user_id, session_id, session_revenue FROM user_sessions
+WHERE session_revenue IS NOT NULL AND session_revenue < 0
+""", *_STG, ("user_sessions", s.USER_SESSIONS_SQL))
+
+ROWS_CONSERVATION_CHECK_SQL = compose("""
+SELECT a.n AS raw_distinct, b.n AS refined_rows
+FROM (SELECT count(DISTINCT review_id) AS n FROM reviews_raw) a,
+     (SELECT count(*) AS n FROM stg_reviews) b
+WHERE a.n <> b.n
+""", *_STG)
+
+COUNTS_RECONCILE_SQL = compose("""
+WITH c AS (
+  SELECT 'collectors' AS entity, (SELECT count(*) FROM bronze_collectors) AS b,
+         (SELECT count(*) FROM silver_collectors) AS s
+  UNION ALL SELECT 'shops', (SELECT count(*) FROM bronze_shops), (SELECT count(*) FROM silver_shops)
+  UNION ALL SELECT 'cards', (SELECT count(*) FROM bronze_cards), (SELECT count(*) FROM silver_cards)
+  UNION ALL SELECT 'orders', (SELECT count(*) FROM bronze_orders),
+                   (SELECT count(*) FROM silver_orders)
+  UNION ALL SELECT 'order_items', (SELECT count(*) FROM bronze_order_items),
+                   (SELECT count(*) FROM silver_order_items)
+  UNION ALL SELECT 'payments', (SELECT count(*) FROM bronze_payments),
+                   (SELECT count(*) FROM silver_payments))
+SELECT entity, b AS bronze_rows, s AS silver_rows,
+       CASE WHEN s = 0 THEN NULL ELSE b::DOUBLE / s END AS ratio,
+       CASE WHEN s = 0 THEN 'fail' WHEN s > b THEN 'fail'
+            WHEN b::DOUBLE / s >= 1.5 THEN 'warn' ELSE 'pass' END AS status,
+       CASE WHEN s = 0 THEN b WHEN s > b THEN s - b
+            WHEN b::DOUBLE / s >= 1.5 THEN b - s ELSE 0 END AS failures
+FROM c
+""", *_SILVER)
+
+PAYMENT_AMOUNT_MISMATCH_SQL = compose("""
+SELECT p.payment_id, p.order_id, o.amount, p.paid_amount
+FROM silver_payments p JOIN silver_orders o ON p.order_id = o.order_id
+WHERE p.paid_amount IS DISTINCT FROM o.amount
+""", *_SILVER)
+
+ORPHAN_ROWS_SQL = compose("""
+SELECT 'orders.collector_id' AS relationship, order_id AS child_key, collector_id AS fk_value
+FROM silver_orders WHERE collector_id IS NOT NULL
+  AND collector_id NOT IN (SELECT collector_id FROM silver_collectors WHERE collector_id IS NOT NULL)
+UNION ALL
+SELECT 'orders.shop_id', order_id, shop_id FROM silver_orders WHERE shop_id IS NOT NULL
+  AND shop_id NOT IN (SELECT shop_id FROM silver_shops WHERE shop_id IS NOT NULL)
+UNION ALL
+SELECT 'order_items.order_id', order_item_id, order_id FROM silver_order_items
+WHERE order_id IS NOT NULL
+  AND order_id NOT IN (SELECT order_id FROM silver_orders WHERE order_id IS NOT NULL)
+UNION ALL
+SELECT 'order_items.card_id', order_item_id, card_id FROM silver_order_items
+WHERE card_id IS NOT NULL
+  AND card_id NOT IN (SELECT card_id FROM silver_cards WHERE card_id IS NOT NULL)
+UNION ALL
+SELECT 'payments.order_id', payment_id, order_id FROM silver_payments
+WHERE order_id IS NOT NULL
+  AND order_id NOT IN (SELECT order_id FROM silver_orders WHERE order_id IS NOT NULL)
+""", *_SILVER)
+
+DUPLICATE_KEY_REPORT_SQL = """
+WITH g AS (
+  SELECT order_id, count(*) AS rows, count(DISTINCT _loaded_at) AS loads,
+         count(DISTINCT _source_file) AS files
+  FROM bronze_orders GROUP BY order_id HAVING count(*) > 1),
+v AS (
+  SELECT order_id, count(*) AS versions
+  FROM (SELECT DISTINCT order_id, collector_id, shop_id, order_ts, amount, status
+        FROM bronze_orders)
+  GROUP BY order_id)
+SELECT g.order_id, g.rows, g.loads, g.files, v.versions
+FROM g JOIN v ON g.order_id IS NOT DISTINCT FROM v.order_id
+"""
+
+HOT_KEY_REPORT_SQL = """
+WITH c AS (
+  SELECT 'transactions_raw.user_id' AS source, user_id AS key_value, count(*) AS rows,
+         (SELECT count(*) FROM transactions_raw) AS total
+  FROM transactions_raw WHERE user_id IS NOT NULL GROUP BY user_id
+  UNION ALL
+  SELECT 'bronze_orders.shop_id', shop_id, count(*), (SELECT count(*) FROM bronze_orders)
+  FROM bronze_orders WHERE shop_id IS NOT NULL GROUP BY shop_id
+  UNION ALL
+  SELECT 'bronze_order_items.card_id', card_id, count(*),
+         (SELECT count(*) FROM bronze_order_items)
+  FROM bronze_order_items WHERE card_id IS NOT NULL GROUP BY card_id),
+r AS (SELECT *, rank() OVER (PARTITION BY source ORDER BY rows DESC) AS rk FROM c)
+SELECT source, key_value, rows, rows::DOUBLE / total AS share FROM r WHERE rk <= 5
+"""
+
+ORPHAN_RATE_BY_DELIVERY_SQL = compose("""
+SELECT CAST(_loaded_at AS DATE) AS load_date, count(*) AS rows,
+       count(*) FILTER (WHERE collector_id IS NOT NULL AND collector_id NOT IN
+           (SELECT collector_id FROM silver_collectors WHERE collector_id IS NOT NULL))
+         AS orphan_rows,
+       100.0 * count(*) FILTER (WHERE collector_id IS NOT NULL AND collector_id NOT IN
+           (SELECT collector_id FROM silver_collectors WHERE collector_id IS NOT NULL))
+         / count(*) AS orphan_pct
+FROM bronze_orders GROUP BY 1
+""", *_SILVER)
+
+VOLUME_BASELINE_BOUNDS_SQL = """
+WITH d AS (
+  SELECT 'collectors' AS feed, CAST(_loaded_at AS DATE) AS d, count(*) AS n
+  FROM bronze_collectors GROUP BY 2
+  UNION ALL SELECT 'shops', CAST(_loaded_at AS DATE), count(*) FROM bronze_shops GROUP BY 2
+  UNION ALL SELECT 'cards', CAST(_loaded_at AS DATE), count(*) FROM bronze_cards GROUP BY 2
+  UNION ALL SELECT 'orders', CAST(_loaded_at AS DATE), count(*) FROM bronze_orders GROUP BY 2
+  UNION ALL SELECT 'order_items', CAST(_loaded_at AS DATE), count(*)
+            FROM bronze_order_items GROUP BY 2
+  UNION ALL SELECT 'payments', CAST(_loaded_at AS DATE), count(*)
+            FROM bronze_payments GROUP BY 2)
+SELECT feed, count(*) AS load_days, avg(n) AS mean_rows,
+       floor(0.8 * avg(n))::BIGINT AS min_rows, ceil(1.2 * avg(n))::BIGINT AS max_rows
+FROM d GROUP BY feed
+"""
+
+LATE_TRANSACTIONS_REPORT_SQL = compose("""
+WITH f AS (SELECT transaction_id, min(_ingested_at) AS first_ingested_at
+           FROM transactions_raw GROUP BY transaction_id)
+SELECT s.transaction_id, s.transacted_at, f.first_ingested_at,
+       floor((epoch_us(f.first_ingested_at) - epoch_us(s.transacted_at)) / 86400000000.0)::BIGINT
+         AS days_late
+FROM stg_transactions s JOIN f ON s.transaction_id IS NOT DISTINCT FROM f.transaction_id
+WHERE s.transacted_at IS NOT NULL
+  AND epoch_us(f.first_ingested_at) - epoch_us(s.transacted_at) > 86400000000
+""", *_STG)
+
+CAST_FAILURE_QUARANTINE_SQL = """
+SELECT *, 'order_ts' AS failed_column FROM bronze_orders
+WHERE order_ts IS NOT NULL AND NOT coalesce(
+  regexp_full_match(order_ts, '\\d{4}-\\d{2}-\\d{2}[ T]\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?')
+  AND TRY_CAST(replace(order_ts, 'T', ' ') AS TIMESTAMP) IS NOT NULL, false)
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakegate.jobs._io import publish
 from lakegate.operators import incremental as inc
 from lakegate.operators import marts as m
+from lakegate.operators import refine as refine_sql
 from lakegate.operators.refine import refine
 from lakegate.operators.replay import backfill_daily, ingestion_days, replay_daily
 from lakegate.plans.layers import Shopper
@@ -182,3 +183,35 @@ def qc_drift(spark: SparkSession, root: str) -> DataFrame:
     return audit.drift(audit.read_log(spark, log_path), "silver_orders", "collector_id")
 
 
+
+
+# Reference SQL (DuckDB) over the stored feeds.
+LOAD_HISTORY_SQL = """
+SELECT (row_number() OVER (ORDER BY _loaded_at) - 1)::BIGINT AS version,
+       _loaded_at AS loaded_at, count(*) AS rows, count(DISTINCT _source_file) AS files
+FROM bronze_orders GROUP BY _loaded_at
+"""
+
+READ_AS_OF_SQL = """
+SELECT * FROM bronze_orders
+WHERE _loaded_at <= (SELECT max(_loaded_at) FROM bronze_orders
+                     WHERE _loaded_at <= TIMESTAMP '2025-03-01 00:00:00')
+"""
+
+RESTORE_LOAD_SQL = READ_AS_OF_SQL
+
+VERSION_COMPARE_SQL = """
+SELECT 0::BIGINT AS version_a,
+       count(*) FILTER (WHERE _loaded_at <= (SELECT min(_loaded_at) FROM bronze_orders)) AS rows_a,
+       (SELECT count(DISTINCT _loaded_at) - 1 FROM bronze_orders)::BIGINT AS version_b,
+       count(*) AS rows_b,
+       count(*) - count(*) FILTER (WHERE _loaded_at <= (SELECT min(_loaded_at) FROM bronze_orders))
+         AS difference
+FROM bronze_orders
+"""
+
+FEED_EXPORT_JSONL_SQL = """
+SELECT order_id, collector_id, shop_id, order_ts, amount, status FROM bronze_orders
+"""
+
+INCREMENTAL_SILVER_UPSERT_SQL = refine_sql.SILVER_ORDERS_SQL
