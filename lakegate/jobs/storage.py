@@ -215,3 +215,25 @@ SELECT order_id, collector_id, shop_id, order_ts, amount, status FROM bronze_ord
 """
 
 INCREMENTAL_SILVER_UPSERT_SQL = refine_sql.SILVER_ORDERS_SQL
+
+# Rebuilds the refined orders and collectors as of every run day (brute force).
+QC_DRIFT_SQL = """
+WITH days AS (SELECT DISTINCT CAST(_loaded_at AS DATE) AS run_date FROM bronze_orders),
+o AS (
+  SELECT d.run_date, b.order_id, b.collector_id,
+         row_number() OVER (PARTITION BY d.run_date, b.order_id ORDER BY
+           b._loaded_at DESC, b._source_file DESC, b.collector_id DESC NULLS LAST,
+           b.shop_id DESC NULLS LAST, b.order_ts DESC NULLS LAST, b.amount DESC NULLS LAST,
+           b.status DESC NULLS LAST) AS rn
+  FROM days d JOIN bronze_orders b ON b._loaded_at < d.run_date + INTERVAL 1 DAY),
+c AS (
+  SELECT DISTINCT d.run_date, b.collector_id
+  FROM days d JOIN bronze_collectors b ON b._loaded_at < d.run_date + INTERVAL 1 DAY
+  WHERE b.collector_id IS NOT NULL)
+SELECT o.run_date,
+       count(*) FILTER (WHERE o.collector_id IS NOT NULL AND c.collector_id IS NULL) AS orphans
+FROM o LEFT JOIN c ON o.run_date = c.run_date AND o.collector_id = c.collector_id
+WHERE o.rn = 1
+GROUP BY o.run_date
+ORDER BY o.run_date
+"""

@@ -13,7 +13,8 @@ JOBS = [(quality, n) for n in (
     "duplicate_key_report", "hot_key_report", "orphan_rate_by_delivery",
     "volume_baseline_bounds", "late_transactions_report", "cast_failure_quarantine")] + \
     [(storage, n) for n in ("load_history", "read_as_of", "restore_load", "version_compare",
-                            "feed_export_jsonl", "incremental_silver_upsert")]
+                            "feed_export_jsonl", "incremental_silver_upsert",
+                            "qc_drift")]
 
 
 @pytest.mark.parametrize("module,name", JOBS, ids=[n for _, n in JOBS])
@@ -26,3 +27,8 @@ def test_job_matches_sql_small(spark, small_root, module, name):
 def test_job_matches_sql_odd_rows(spark, odd_root, module, name):
     df = getattr(module, name)(spark, odd_root)
     assert_same(df, duck(odd_root), getattr(module, name.upper() + "_SQL"))
+
+
+def test_drift_is_in_date_order(spark, small_root):
+    dates = [r.run_date for r in storage.qc_drift(spark, small_root).collect()]
+    assert dates == sorted(dates)
