@@ -45,9 +45,9 @@ def train(train_df: DataFrame, max_iter: int = 20, seed: int = 7):
 
 def rarity_baseline(train_df: DataFrame, df: DataFrame) -> DataFrame:
     means = train_df.groupBy("rarity").agg(F.avg("label").alias("__m"))
-    overall = train_df.agg(F.avg("label").alias("__all"))
-    return (df.join(means, "rarity", "left").crossJoin(overall)
-            .withColumn("prediction", F.coalesce("__m", "__all")))
+    overall = train_df.agg(F.avg("label")).collect()[0][0]
+    return (df.join(means, "rarity", "left")
+            .withColumn("prediction", F.coalesce(F.col("__m"), F.lit(overall))))
 
 
 def evaluate(pred: DataFrame) -> dict[str, float]:

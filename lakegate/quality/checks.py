@@ -94,14 +94,26 @@ def orphan_count(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataF
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphan_rows"))
 
 
+def orphan_totals(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
+    """One row: ``orphan_rows`` and ``total_rows`` (null keys counted in the
+    total only), from one pass over the per-key counts."""
+    counts = child.groupBy(fk).agg(F.count(F.lit(1)).alias("n"))
+    parents = (parent.select(F.col(pk).alias(fk)).where(F.col(fk).isNotNull()).distinct()
+               .withColumn("__known", F.lit(True)))
+    j = counts.join(parents, fk, "left")
+    orphan = F.col(fk).isNotNull() & F.col("__known").isNull()
+    return j.agg(F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).cast("bigint")
+                 .alias("orphan_rows"),
+                 F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_rows"))
+
+
 def orphan_rate(child: DataFrame, fk: str, parent: DataFrame, pk: str,
                 max_orphan_pct: float = 1.5) -> DataFrame:
     """One row when the orphan share of all child rows (null keys in the
     denominator only) is strictly above ``max_orphan_pct``; none otherwise.
     An empty child passes."""
-    total = child.agg(F.count(F.lit(1)).alias("total_rows"))
     pct = F.lit(100.0) * F.col("orphan_rows") / F.col("total_rows")
-    return (orphan_count(child, fk, parent, pk).crossJoin(total)
+    return (orphan_totals(child, fk, parent, pk)
             .where((F.col("total_rows") > 0) & (pct > F.lit(max_orphan_pct)))
             .select("orphan_rows", "total_rows",
                     F.round(pct, 3).alias("orphan_pct"),
@@ -146,20 +158,25 @@ def outside_range(df: DataFrame, col: str, min_value=None, max_value=None) -> Da
 def sums_differ(a: DataFrame, a_col: str, b: DataFrame, b_col: str, tolerance: float = 0.01,
                 a_name: str = "raw_total", b_name: str = "gold_total") -> DataFrame:
     """One row with both totals when both are non-null and differ by more
-    than ``tolerance``; none otherwise (a null total passes)."""
-    ta = a.agg(F.sum(a_col).cast("double").alias(a_name))
-    tb = b.agg(F.sum(b_col).cast("double").alias(b_name))
-    return (ta.crossJoin(tb)
-            .where(F.col(a_name).isNotNull() & F.col(b_name).isNotNull()
-                   & (F.abs(F.col(a_name) - F.col(b_name)) > tolerance)))
+    than ``tolerance``; none otherwise (a null total passes).  Both sums come
+    from one aggregate over the union of the two inputs."""
+    both = (a.select(F.col(a_col).cast("double").alias("__a"), F.lit(None).cast("double").alias("__b"))
+            .unionByName(b.select(F.lit(None).cast("double").alias("__a"),
+                                  F.col(b_col).cast("double").alias("__b"))))
+    totals = both.agg(F.sum("__a").alias(a_name), F.sum("__b").alias(b_name))
+    return totals.where(F.col(a_name).isNotNull() & F.col(b_name).isNotNull()
+                        & (F.abs(F.col(a_name) - F.col(b_name)) > tolerance))
 
 
 def distinct_keys_differ(raw: DataFrame, key: str, refined: DataFrame) -> DataFrame:
     """One row (raw_distinct, refined_rows) when the number of distinct
     non-null raw keys differs from the refined row count."""
-    a = raw.agg(F.countDistinct(key).alias("raw_distinct"))
-    b = refined.agg(F.count(F.lit(1)).alias("refined_rows"))
-    return a.crossJoin(b).where(F.col("raw_distinct") != F.col("refined_rows"))
+    both = (raw.select(F.col(key).alias("__k"), F.lit(False).alias("__refined"))
+            .unionByName(refined.select(F.lit(None).cast(raw.schema[key].dataType).alias("__k"),
+                                        F.lit(True).alias("__refined"))))
+    totals = both.agg(F.countDistinct("__k").alias("raw_distinct"),
+                      F.count_if("__refined").alias("refined_rows"))
+    return totals.where(F.col("raw_distinct") != F.col("refined_rows"))
 
 
 def differing_amounts(payments: DataFrame, orders: DataFrame) -> DataFrame:

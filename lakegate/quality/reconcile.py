@@ -29,10 +29,13 @@ def counts_reconcile(pairs: Iterable[tuple[str, DataFrame, DataFrame]],
     and a message."""
     rows = []
     for entity, bronze, silver in pairs:
-        b = bronze.agg(F.count(F.lit(1)).alias("bronze_rows"))
-        s = silver.agg(F.count(F.lit(1)).alias("silver_rows"))
-        rows.append(b.crossJoin(s).select(F.lit(entity).alias("entity"), "*"))
-    counts = union_all(rows)
+        rows.append(bronze.select(F.lit(entity).alias("entity"), F.lit(1).alias("__b"),
+                                  F.lit(0).alias("__s")))
+        rows.append(silver.select(F.lit(entity).alias("entity"), F.lit(0).alias("__b"),
+                                  F.lit(1).alias("__s")))
+    counts = union_all(rows).groupBy("entity").agg(
+        F.sum("__b").cast("bigint").alias("bronze_rows"),
+        F.sum("__s").cast("bigint").alias("silver_rows"))
     b, s = F.col("bronze_rows"), F.col("silver_rows")
     r = F.try_divide(b.cast("double"), s.cast("double"))
     status = (F.when(s == 0, F.lit(FAIL)).when(s > b, F.lit(FAIL))

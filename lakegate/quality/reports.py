@@ -37,13 +37,15 @@ def top_values(df: DataFrame, col: str, k: int) -> DataFrame:
     values holding strictly more rows (ties at the boundary all kept).
 
     The k-th largest count comes from a distributed top-k (each partition
-    keeps k rows), so no task ever sorts all distinct values.
+    keeps k rows) and reaches the driver as one number, so no task ever sorts
+    all distinct values.
     """
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
-    kth = counts.select("rows").orderBy(F.col("rows").desc()).limit(k)
-    threshold = kth.agg(F.min("rows").alias("__min_rows"))
-    return counts.crossJoin(threshold).where(F.col("rows") >= F.col("__min_rows")) \
-        .drop("__min_rows")
+    kth = counts.select("rows").orderBy(F.col("rows").desc()).limit(k) \
+        .agg(F.min("rows").alias("m")).collect()[0].m
+    if kth is None:
+        return counts.limit(0)
+    return counts.where(F.col("rows") >= F.lit(kth))
 
 
 def hot_key_report(sources: Sequence[tuple[str, DataFrame, str]], k: int = 5) -> DataFrame:
@@ -51,11 +53,11 @@ def hot_key_report(sources: Sequence[tuple[str, DataFrame, str]], k: int = 5) ->
     their table (nulls included in the denominator)."""
     frames = []
     for name, df, col in sources:
-        total = df.agg(F.count(F.lit(1)).alias("__total"))
-        top = top_values(df, col, k).crossJoin(total)
+        total = df.count()
+        top = top_values(df, col, k)
         frames.append(top.select(F.lit(name).alias("source"),
                                  F.col(col).cast("bigint").alias("key_value"), "rows",
-                                 (F.col("rows") / F.col("__total")).alias("share")))
+                                 (F.col("rows") / F.lit(float(total))).alias("share")))
     return union_all(frames)
 
 
