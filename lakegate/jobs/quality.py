@@ -147,6 +147,25 @@ def qc_open_issues(spark: SparkSession, root: str) -> DataFrame:
     return audit.open_issues(_run_log(spark, root, DEFAULT_RUN_ID, DEFAULT_RUN_CLOCK, log_path))
 
 
+def signup_date_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Landed collector rows whose signup date text is not a valid
+    'YYYY-MM-DD' date, set aside with the failing column (null text stays)."""
+    bad = rp.cast_failures(Marketplace(spark, root).bronze(COLLECTORS), "signup_date", "date")
+    return publish(bad, "quarantine_collectors")
+
+
+def card_orphan_rate_check(spark: SparkSession, root: str) -> DataFrame:
+    """A row when more than 0.15% of refined order lines name an unknown card."""
+    mp = Marketplace(spark, root)
+    return c.orphan_rate(mp.silver(ORDER_ITEMS), "card_id", mp.silver(CARDS), "card_id", 0.15)
+
+
+def shopper_stage_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Every check of the shopper pipeline with its stage, status and failures."""
+    return sp.verify_stages(Shopper(spark, root)).select(
+        "stage", "check_name", "table_name", "column_name", "status", "failures")
+
+
 def payment_amount_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Payments whose paid amount differs from their order's amount."""
     mp = Marketplace(spark, root)
@@ -395,3 +414,22 @@ WHERE order_ts IS NOT NULL AND NOT coalesce(
   regexp_full_match(order_ts, '\\d{4}-\\d{2}-\\d{2}[ T]\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?')
   AND TRY_CAST(replace(order_ts, 'T', ' ') AS TIMESTAMP) IS NOT NULL, false)
 """
+
+SIGNUP_DATE_QUARANTINE_SQL = """
+SELECT *, 'signup_date' AS failed_column FROM bronze_collectors
+WHERE signup_date IS NOT NULL AND NOT coalesce(
+  regexp_full_match(signup_date, '\\d{4}-\\d{2}-\\d{2}')
+  AND TRY_CAST(signup_date AS DATE) IS NOT NULL, false)
+"""
+
+CARD_ORPHAN_RATE_CHECK_SQL = compose("""
+WITH o AS (
+  SELECT count(*) AS n FROM silver_order_items c
+  WHERE c.card_id IS NOT NULL
+    AND c.card_id NOT IN (SELECT card_id FROM silver_cards WHERE card_id IS NOT NULL)),
+t AS (SELECT count(*) AS n FROM silver_order_items)
+SELECT o.n AS orphan_rows, t.n AS total_rows,
+       round(100.0 * o.n / t.n, 3)::DOUBLE AS orphan_pct, 0.15::DOUBLE AS max_orphan_pct
+FROM o, t
+WHERE t.n > 0 AND 100.0 * o.n / t.n > 0.15
+""", *_SILVER)

@@ -11,7 +11,8 @@ JOBS = [(quality, n) for n in (
     "row_count_check", "accepted_values_check", "accepted_range_check",
     "rows_conservation_check", "counts_reconcile", "payment_amount_mismatch", "orphan_rows",
     "duplicate_key_report", "hot_key_report", "orphan_rate_by_delivery",
-    "volume_baseline_bounds", "late_transactions_report", "cast_failure_quarantine")] + \
+    "volume_baseline_bounds", "late_transactions_report", "cast_failure_quarantine",
+    "signup_date_quarantine", "card_orphan_rate_check")] + \
     [(storage, n) for n in ("load_history", "read_as_of", "restore_load", "version_compare",
                             "feed_export_jsonl", "incremental_silver_upsert",
                             "qc_drift")]
