@@ -68,4 +68,5 @@ def gate_stream(stream: DataFrame, rates: DataFrame, accepted_path: str, quarant
         report.write.mode("overwrite").parquet(f"{report_path}/batch={batch_id}")
 
     run_available(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply))
-    return stream.sparkSession.read.parquet(report_path)
+    return stream.sparkSession.read.parquet(report_path).select(
+        *[c.split()[0] for c in REPORT_DDL.split(", ")])
