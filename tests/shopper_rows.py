@@ -41,6 +41,7 @@ TX = [  # transaction_id, user_id, transacted_at, amount, currency, _ingested_at
     (None, 1, ts(4, 1), 2.0, "USD", at(4, 2)),                      # null id
     (13, 1, ts(5, 1), 2.0, "USD", at(5, 2)),
     (2, 1, ts(0, 10, 30), 6.0, "EUR", at(4, 3)),                    # edited amount, late
+    (13, 99, None, 5.0, "USD", at(5, 2)),                           # tie: greater row, no time
 ]
 
 REVIEWS = [  # review_id, user_id, rating, review_text, helpful_votes, created_at, _ingested_at

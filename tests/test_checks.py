@@ -95,3 +95,20 @@ def test_reconcile_rules(spark):
     assert rows["double"] == ("warn", 1, 1.5)
     assert rows["fine"] == ("pass", 0, 1.4)
     assert rows["exact"] == ("pass", 0, 1.0)
+
+
+def test_gated_publish_keeps_previous_version_on_failure(spark):
+    import tempfile
+
+    from lakegate.plans.marketplace import gated_publish
+    from lakegate.quality.checks import VERDICT_DDL
+    from lakegate.sources import versions
+    dest = tempfile.mkdtemp() + "/mart"
+    mart1 = _ids(spark, [1, 2])
+    ok = spark.createDataFrame([("unique", "t", "id", "warn", 3, 0.0, "")], VERDICT_DDL)
+    bad = spark.createDataFrame([("unique", "t", "id", "fail", 3, 0.0, "")], VERDICT_DDL)
+    r1 = gated_publish(mart1, ok, dest)
+    assert (r1.published, r1.fail_count, r1.warn_count) == (True, 0, 1)
+    r2 = gated_publish(_ids(spark, [9]), bad, dest)
+    assert not r2.published
+    assert sorted(r.id for r in versions.read_current(spark, dest).collect()) == [1, 2]
