@@ -29,9 +29,7 @@ from lakegate.specs import (
     PAYMENTS,
     RELATIONSHIPS,
     REVIEWS,
-    SHOPS,
     TRANSACTIONS,
-    USERS,
 )
 
 DEFAULT_RUN_ID = "manual"

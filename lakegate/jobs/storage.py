@@ -20,8 +20,8 @@ from lakegate.quality.drift import orphans_by_day
 from lakegate.session import new_work_dir
 from lakegate.sources import history, versions
 from lakegate.sources.jsonl import export_jsonl, read_jsonl
-from lakegate.sources.tables import read_path, read_table, table_path
-from lakegate.specs import COLLECTORS, ORDERS, REVIEWS, SHOPPER, TRANSACTIONS, USERS
+from lakegate.sources.tables import read_table, table_path
+from lakegate.specs import COLLECTORS, ORDERS, SHOPPER
 
 AS_OF_DEFAULT = dt.datetime(2025, 3, 1, 0, 0, 0)
 CUT_DEFAULT = dt.datetime(2025, 4, 1, 0, 0, 0)
