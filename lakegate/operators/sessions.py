@@ -7,7 +7,10 @@ is numbered and scanned independently, and a second, tiny window over the
 per-bucket summaries (one row per user and bucket) carries the previous time
 and the running session count across bucket edges.  The result is exactly
 what a per-user scan would give, while the largest task holds one user-bucket
-(an hour by default) instead of one user's whole history.
+(an hour by default) instead of one user's whole history.  A user-day denser
+than ``hot_rows`` rows gets finer power-of-two buckets, found by a partial
+aggregate of rows per (user, day); only those few hot user-days are looked
+up, by a broadcast whose size is checked first.
 
 Times are compared in whole seconds (fractions dropped), so a gap of exactly
 the limit stays in the session and equal times always share a session.  A
@@ -19,27 +22,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakegate.operators.joins import broadcast_if_small
 from lakegate.sql import compose
 
 DEFAULT_BUCKET_SECONDS = 3600
+# A user-day with more rows than this is split into finer, power-of-two
+# second buckets so that no window task holds more than about this many rows.
+DEFAULT_HOT_ROWS = 1_000_000
+# Hot user-days number at most (rows / hot_rows); up to this many are
+# broadcast, beyond it the join is left to a shuffle.
+MAX_HOT_DAYS = 200_000
+DAY = 86400
 
 _PART = ["__uv", "__un", "__b"]
 _USER = ["__uv", "__un"]
 
 
-def _prepare(df: DataFrame, user: str, ts: str, bucket_seconds: int) -> DataFrame:
-    return (df.where(F.col(ts).isNotNull())
-            .withColumn("__un", F.col(user).isNull())
-            .withColumn("__uv", F.coalesce(F.col(user), F.lit(0).cast("bigint")))
-            .withColumn("__s", F.unix_seconds(F.col(ts)))
-            .withColumn("__b", F.floor(F.col("__s") / F.lit(bucket_seconds))))
+def _prepare(df: DataFrame, user: str, ts: str, bucket_seconds: int,
+             hot_rows: int | None) -> DataFrame:
+    d = (df.where(F.col(ts).isNotNull())
+         .withColumn("__un", F.col(user).isNull())
+         .withColumn("__uv", F.coalesce(F.col(user), F.lit(0).cast("bigint")))
+         .withColumn("__s", F.unix_seconds(F.col(ts)))
+         .withColumn("__day", F.floor(F.col("__s") / F.lit(DAY)) * F.lit(DAY)))
+    width = F.lit(bucket_seconds)
+    if hot_rows:
+        per_day = (d.groupBy("__uv", "__un", "__day").agg(F.count(F.lit(1)).alias("__n"))
+                   .where(F.col("__n") > hot_rows))
+        fine = F.pow(F.lit(2), F.floor(F.log2(F.lit(float(DAY * hot_rows)) / F.col("__n"))))
+        hot = per_day.select("__uv", "__un", "__day",
+                             F.least(F.greatest(fine, F.lit(1.0)), F.lit(float(bucket_seconds)))
+                             .cast("bigint").alias("__w"))
+        d = d.join(broadcast_if_small(hot, MAX_HOT_DAYS), ["__uv", "__un", "__day"], "left")
+        width = F.coalesce(F.col("__w"), width)
+    return d.withColumn("__b", F.col("__day")
+                        + F.floor((F.col("__s") - F.col("__day")) / width) * width)
 
 
 def _scan(df: DataFrame, user: str, ts: str, tiebreak: str, gap_seconds: int,
-          bucket_seconds: int) -> DataFrame:
+          bucket_seconds: int, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
     """Rows with ``__prev_s`` (whole seconds of the user's previous row) and
     ``session_id``."""
-    d = _prepare(df, user, ts, bucket_seconds)
+    d = _prepare(df, user, ts, bucket_seconds, hot_rows)
     w = Window.partitionBy(*_PART).orderBy(F.col(ts), F.col(tiebreak))
     d = d.withColumn("__in_prev", F.lag("__s").over(w))
     d = d.withColumn("__inner_start", (F.col("__in_prev").isNotNull()
@@ -67,10 +91,11 @@ def _scan(df: DataFrame, user: str, ts: str, tiebreak: str, gap_seconds: int,
 
 def event_gaps(df: DataFrame, user: str = "user_id", ts: str = "transacted_at",
                tiebreak: str = "transaction_id",
-               bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+               bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+               hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
     """Minutes since the same user's previous event, in whole seconds / 60;
     null for each user's first event.  Rows without a time are dropped."""
-    d = _scan(df, user, ts, tiebreak, 0, bucket_seconds)
+    d = _scan(df, user, ts, tiebreak, 0, bucket_seconds, hot_rows)
     return d.select(tiebreak, user, ts,
                     ((F.col("__s") - F.col("__prev_s")) / F.lit(60.0)).alias("gap_minutes"))
 
@@ -78,10 +103,11 @@ def event_gaps(df: DataFrame, user: str = "user_id", ts: str = "transacted_at",
 def sessionize(df: DataFrame, user: str = "user_id", ts: str = "transacted_at",
                tiebreak: str = "transaction_id", gap_minutes: int = 30,
                bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-               keep: tuple[str, ...] = ()) -> DataFrame:
+               keep: tuple[str, ...] = (),
+               hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
     """Session number per event: 1 for the user's first session, one more for
     every event more than ``gap_minutes`` after the previous distinct time."""
-    d = _scan(df, user, ts, tiebreak, gap_minutes * 60, bucket_seconds)
+    d = _scan(df, user, ts, tiebreak, gap_minutes * 60, bucket_seconds, hot_rows)
     return d.select(tiebreak, user, ts, "session_id", *keep)
 
 

@@ -55,11 +55,11 @@ def test_sessionize_and_gaps_match_brute_force(spark):
     rows = made_up_rows()
     df = spark.createDataFrame(rows, "transaction_id bigint, user_id bigint, transacted_at timestamp")
     want = brute(rows)
-    for bucket in (60, 3600, 86400):
+    for bucket, hot in ((60, None), (3600, None), (86400, None), (3600, 5), (86400, 2)):
         got_s = {r.transaction_id: r.session_id
-                 for r in sessions.sessionize(df, bucket_seconds=bucket).collect()}
+                 for r in sessions.sessionize(df, bucket_seconds=bucket, hot_rows=hot).collect()}
         got_g = {r.transaction_id: r.gap_minutes
-                 for r in sessions.event_gaps(df, bucket_seconds=bucket).collect()}
+                 for r in sessions.event_gaps(df, bucket_seconds=bucket, hot_rows=hot).collect()}
         assert got_s == {k: v[1] for k, v in want.items()}
         assert got_g == {k: v[0] for k, v in want.items()}
 
