@@ -10,7 +10,7 @@ what a per-user scan would give, while the largest task holds one user-bucket
 (an hour by default) instead of one user's whole history.  A user-day denser
 than ``hot_rows`` rows gets finer power-of-two buckets, found by a partial
 aggregate of rows per (user, day); only those few hot user-days are looked
-up, by a broadcast whose size is checked first.
+up, and adaptive execution broadcasts them once their measured size is known.
 
 Times are compared in whole seconds (fractions dropped), so a gap of exactly
 the limit stays in the session and equal times always share a session.  A
@@ -22,16 +22,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakegate.operators.joins import broadcast_if_small
 from lakegate.sql import compose
 
 DEFAULT_BUCKET_SECONDS = 3600
 # A user-day with more rows than this is split into finer, power-of-two
 # second buckets so that no window task holds more than about this many rows.
 DEFAULT_HOT_ROWS = 1_000_000
-# Hot user-days number at most (rows / hot_rows); up to this many are
-# broadcast, beyond it the join is left to a shuffle.
-MAX_HOT_DAYS = 200_000
 DAY = 86400
 
 _PART = ["__uv", "__un", "__b"]
@@ -53,7 +49,10 @@ def _prepare(df: DataFrame, user: str, ts: str, bucket_seconds: int,
         hot = per_day.select("__uv", "__un", "__day",
                              F.least(F.greatest(fine, F.lit(1.0)), F.lit(float(bucket_seconds)))
                              .cast("bigint").alias("__w"))
-        d = d.join(broadcast_if_small(hot, MAX_HOT_DAYS), ["__uv", "__un", "__day"], "left")
+        # Left to adaptive execution: once the (tiny) hot-day aggregate has
+        # run, its measured size turns this into a broadcast join, and the
+        # shuffle feeding both branches is computed once.
+        d = d.join(hot, ["__uv", "__un", "__day"], "left")
         width = F.coalesce(F.col("__w"), width)
     return d.withColumn("__b", F.col("__day")
                         + F.floor((F.col("__s") - F.col("__day")) / width) * width)
