@@ -271,7 +271,10 @@ def skipped_verdict(df_template: DataFrame, check_name: str, table_name: str,
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    """Union by name, combined as a balanced tree: every step is analysed
+    eagerly, so a left-deep chain would re-analyse a growing plan each time."""
+    frames = list(frames)
+    if len(frames) == 1:
+        return frames[0]
+    mid = len(frames) // 2
+    return union_all(frames[:mid]).unionByName(union_all(frames[mid:]))
