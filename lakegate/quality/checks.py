@@ -96,15 +96,15 @@ def orphan_count(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataF
 
 def orphan_totals(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
     """One row: ``orphan_rows`` and ``total_rows`` (null keys counted in the
-    total only), from one pass over the per-key counts."""
-    counts = child.groupBy(fk).agg(F.count(F.lit(1)).alias("n"))
-    parents = (parent.select(F.col(pk).alias(fk)).where(F.col(fk).isNotNull()).distinct()
-               .withColumn("__known", F.lit(True)))
-    j = counts.join(parents, fk, "left")
-    orphan = F.col(fk).isNotNull() & F.col("__known").isNull()
-    return j.agg(F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).cast("bigint")
-                 .alias("orphan_rows"),
-                 F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_rows"))
+    total only).  The orphan side is the same anti-join of pre-aggregated
+    key counts as the relationship check, so a gate running both shares its
+    shuffles; the two sums come from one aggregate over a union."""
+    orphans = orphan_key_counts(child, fk, parent, pk).select(
+        F.col("n").alias("__o"), F.lit(0).cast("bigint").alias("__t"))
+    rows = child.select(F.lit(0).cast("bigint").alias("__o"), F.lit(1).cast("bigint").alias("__t"))
+    return orphans.unionByName(rows).agg(
+        F.coalesce(F.sum("__o"), F.lit(0)).cast("bigint").alias("orphan_rows"),
+        F.coalesce(F.sum("__t"), F.lit(0)).cast("bigint").alias("total_rows"))
 
 
 def orphan_rate(child: DataFrame, fk: str, parent: DataFrame, pk: str,
