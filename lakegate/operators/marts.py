@@ -17,6 +17,18 @@ from lakegate.operators.joins import broadcast_if_small
 RATE_SHEET_MAX_ROWS = 10_000
 
 
+def stg_orders(orders: DataFrame) -> DataFrame:
+    """Refined orders as the revenue mart reads them: ``shop_id`` dropped and
+    ``order_date``, the calendar date of ``order_ts``, added."""
+    return orders.select("order_id", "collector_id", "order_ts", "amount", "status",
+                         F.to_date("order_ts").alias("order_date"))
+
+
+def stg_payments(payments: DataFrame) -> DataFrame:
+    """Refined payments as the revenue mart reads them (four columns)."""
+    return payments.select("payment_id", "order_id", "method", "paid_amount")
+
+
 def daily_revenue(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Per order day: distinct paid orders, distinct collectors, revenue and
     returned revenue.
@@ -26,9 +38,8 @@ def daily_revenue(orders: DataFrame, payments: DataFrame) -> DataFrame:
     revenue; ``returned_revenue`` sums pairs whose status is exactly
     ``'returned'``.  Orders with no parseable time form the null-date group.
     """
-    o = orders.select("order_id", "collector_id", "status",
-                      F.to_date("order_ts").alias("order_date"))
-    p = payments.select("order_id", "paid_amount")
+    o = stg_orders(orders).select("order_id", "collector_id", "status", "order_date")
+    p = stg_payments(payments).select("order_id", "paid_amount")
     pairs = o.join(p, "order_id")
     returned = F.when(F.col("status") == "returned", F.col("paid_amount")) \
         .otherwise(F.lit(0).cast("decimal(10,2)"))

@@ -98,3 +98,18 @@ def append_if_fits(batch: DataFrame, path: str) -> tuple[bool, str]:
                 for f in target.fields]
         batch.select(*cols).write.mode("append").parquet(path)
     return ok, why
+
+
+def materialize(df: DataFrame, name: str, kind: str = "view",
+                folder: str | None = None) -> DataFrame:
+    """Publish ``df`` under ``name``: as a session temp view (``kind='view'``)
+    or as a stored table in ``folder`` (``kind='table'``), returned read back
+    and also registered as a view of that name."""
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return df
+    if kind != "table" or folder is None:
+        raise ValueError("kind must be 'view', or 'table' with a folder")
+    stored = write_and_read(df, table_path(folder, name))
+    stored.createOrReplaceTempView(name)
+    return stored

@@ -49,3 +49,14 @@ def test_restore_and_compact_keep_rows(spark, loaded):
     after = history.table_detail(spark, os.path.join(os.path.dirname(compacted.inputFiles()[0])))
     assert before.rows == 9 and after.collect()[0].num_files < before.num_files
     assert sorted(map(tuple, compacted.collect())) == sorted(map(tuple, read_path(spark, loaded).collect()))
+
+
+def test_materialize_view_and_table(spark):
+    from lakegate.sources.tables import materialize
+    df = spark.createDataFrame([(1,), (2,)], "id bigint")
+    materialize(df, "ids_view")
+    assert spark.sql("SELECT sum(id) FROM ids_view").collect()[0][0] == 3
+    stored = materialize(df, "ids_table", "table", tempfile.mkdtemp())
+    assert stored.count() == 2 and spark.table("ids_table").count() == 2
+    with pytest.raises(ValueError):
+        materialize(df, "x", "table")
