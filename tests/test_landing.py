@@ -137,3 +137,11 @@ def test_export_round_trip_with_explicit_nulls(spark, delivery):
     text = "".join(open(os.path.join(out, f), encoding="utf-8").read()
                    for f in os.listdir(out) if f.endswith(".json"))
     assert '"collector_id":null' in text and "é" in text
+
+
+def test_audit_columns_stamp_clock_path_and_feed(spark, delivery):
+    raw = spark.read.option("recursiveFileLookup", "true").schema(ORDERS.raw_schema()) \
+        .json(f"{delivery}/orders")
+    out = landing.audit_columns(raw, CLOCK, source="orders").collect()
+    assert {r._loaded_at for r in out} == {CLOCK} and {r._source for r in out} == {"orders"}
+    assert {r._source_file.split("/orders/")[1] for r in out} == set(LINES)
