@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,16 +38,22 @@ def settle(doc: np.ndarray, window: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return order[new], order[doc[order] > least]
 
 
-def by_document(doc: np.ndarray, window: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
-    """The documents and the windows of each as bytes."""
+def packed(bucket: int, repeated: bool, doc: np.ndarray, window: np.ndarray) -> pa.RecordBatch:
+    """Pairs as one row: each document once, with the number of its windows."""
     order = np.argsort(doc, kind="stable")
-    ids, first = np.unique(doc[order], return_index=True)
-    data, cut = window[order].tobytes(), [*(8 * first).tolist(), 8 * len(order)]
-    return ids, [data[a:b] for a, b in zip(cut, cut[1:])]
+    ids, n = np.unique(doc[order], return_counts=True)
+    return pa.RecordBatch.from_pydict(
+        {"bucket": pa.array([bucket], pa.int32()), "repeated": [repeated], "docs": [ids.tobytes()],
+         "counts": [n.astype("<u4").tobytes()], "windows": [window[order].tobytes()]})
+
+
+def unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    docs, counts, windows = (b"".join(table.column(c).to_pylist()) for c in ("docs", "counts", "windows"))
+    return np.repeat(np.frombuffer(docs, np.int64), np.frombuffer(counts, "<u4")), np.frombuffer(windows, np.uint64)
 
 
 def repeated_windows(documents: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
-    """``doc`` and ``repeats``: the hashes of its windows that an earlier
+    """``doc`` and ``repeat``: the hash of a window of it that an earlier
     document holds too."""
     spark = documents.sparkSession
     total = documents.agg(F.sum(text_bytes(text_col))).first()[0] or 0
@@ -69,48 +76,26 @@ def repeated_windows(documents: DataFrame, id_col: str, text_col: str, size: int
             yield from sent(np.concatenate(docs), np.concatenate(windows))
 
     def sent(doc: np.ndarray, window: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """A row for each bucket: holders as the number of windows of each
-        document (``doc``, ``n``) and all these windows; and local repeats."""
         first, again = settle(doc, window)
-        ids, repeats = by_document(doc[again], window[again])
-        for lo in range(0, len(ids), 1000):
-            n = len(ids[lo:lo + 1000])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array((ids[lo:lo + n] % buckets).astype(np.int32)), pa.array(ids[lo:lo + n].tobytes()[k:k + 8] for k in range(0, 8 * n, 8)),
-                 pa.nulls(n, pa.binary()), pa.array(repeats[lo:lo + n], pa.binary())], ["bucket", "docs", "counts", "windows"])
-        bucket = (window[first] >> np.uint64(20)) % np.uint64(buckets)
-        order = first[np.lexsort((doc[first], bucket))]
-        cut = np.concatenate(([0], np.cumsum(np.bincount(bucket.astype(np.int64), minlength=buckets))))
-        for b in range(buckets):
-            own = order[cut[b]:cut[b + 1]]
-            if len(own):
-                ids, n = np.unique(doc[own], return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([b], pa.int32()), pa.array([ids.tobytes()], pa.binary()),
-                     pa.array([n.astype("<u4").tobytes()], pa.binary()), pa.array([window[own].tobytes()], pa.binary())],
-                    ["bucket", "docs", "counts", "windows"])
+        if len(again):
+            yield packed(int(window[0] % np.uint64(buckets)), True, doc[again], window[again])
+        bucket = ((window[first] >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64)
+        first = first[np.argsort(bucket, kind="stable")]
+        cut = np.concatenate(([0], np.cumsum(np.bincount(bucket, minlength=buckets))))
+        for b in np.flatnonzero(np.diff(cut)).tolist():
+            own = first[cut[b]:cut[b + 1]]
+            yield packed(b, False, doc[own], window[own])
 
     def met(table: pa.Table) -> pa.Table:
-        docs, windows, out_ids, out = [], [], [], []
-        for ids, counts, window in zip(*(table.column(c).to_pylist() for c in ("docs", "counts", "windows"))):
-            ids = np.frombuffer(ids, np.int64)
-            if counts is None:
-                out_ids.append(ids)
-                out.append(window)
-            else:
-                docs.append(np.repeat(ids, np.frombuffer(counts, "<u4")))
-                windows.append(np.frombuffer(window, np.uint64))
-        if docs:
-            doc, window = np.concatenate(docs), np.concatenate(windows)
-            again = settle(doc, window)[1]
-            ids, repeats = by_document(doc[again], window[again])
-            out_ids.append(ids)
-            out += repeats
-        return pa.table({"doc": np.concatenate(out_ids), "repeats": pa.array(out, pa.binary())})
+        doc, window = unpacked(table.filter(pc.invert(table["repeated"])))
+        again = settle(doc, window)[1]
+        known_doc, known_window = unpacked(table.filter(table["repeated"]))
+        return pa.table({"doc": np.concatenate((known_doc, doc[again])),
+                         "repeat": np.concatenate((known_window, window[again])).view(np.int64)})
 
     rows = documents.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long"), text_col)
-    return (rows.mapInArrow(held, "bucket int, docs binary, counts binary, windows binary")
-            .groupBy("bucket").applyInArrow(met, "doc long, repeats binary"))
+    return (rows.mapInArrow(held, "bucket int, repeated boolean, docs binary, counts binary, windows binary")
+            .groupBy("bucket").applyInArrow(met, "doc long, repeat long"))
 
 
 def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -127,7 +112,7 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     empty texts stay.  Other columns pass through.
     """
     found = (repeated_windows(documents, id_col, text_col, size)
-             .groupBy("doc").agg(F.collect_list("repeats").alias("__repeats"))  # no more than its own windows
+             .groupBy("doc").agg(F.collect_list("repeat").alias("__repeats"))  # no more than its own windows
              .withColumnRenamed("doc", "__doc"))
 
     @F.arrow_udf("struct<text:string,n_words:long,n_removed:long>")
@@ -135,16 +120,17 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
         out, n_words, n_removed = [], [], []
         for lo, hi, texts in in_chunks(text):
             words = texts.words()
-            known = [b"".join(r.as_py() or ()) for r in repeats.slice(lo, hi - lo)]
+            known = repeats.slice(lo, hi - lo)
+            size_of = pc.fill_null(pc.list_value_length(known), 0).to_numpy(zero_copy_only=False)
             n_words.append(words.count)
-            if not any(known):
+            if not size_of.any():
                 n_removed.append(np.zeros(hi - lo, np.int64))
                 out += text.slice(lo, hi - lo).to_pylist()
                 continue
-            owner = np.repeat(np.arange(hi - lo), [len(k) // 8 for k in known])
+            owner = np.repeat(np.arange(hi - lo), size_of)
             at, window = words.windows(size)
             with np.errstate(over="ignore"):
-                wanted = np.frombuffer(b"".join(known), np.uint64) ^ mix(owner.astype(np.uint64))
+                wanted = known.flatten().to_numpy(zero_copy_only=False).view(np.uint64) ^ mix(owner.astype(np.uint64))
                 gone = words.covered(at[np.isin(window ^ mix(words.doc[at].astype(np.uint64)), wanted)], size)
             n_removed.append(words.per_doc(gone))
             edge = np.zeros(len(texts.data) + 1, np.int32)
