@@ -20,6 +20,8 @@ from lakegate.llm.stored import corpus
 from lakegate.llm.words import LETTERS_AND_DIGITS, Texts, in_chunks
 
 BUCKETS = 1 << 18
+#: Besides whole words, their first bytes are terms: endings vary, stems stay.
+STEMS = (4, 5, 6)
 #: At most this many labelled documents train the model.
 LABELLED_ROWS = 20_000
 #: Terms with a weight: those whose presence tells most about the label.
@@ -32,8 +34,8 @@ def terms_of(texts: Texts, place: np.ndarray | None = None) -> tuple[np.ndarray,
     """Document and bucket of each different term; only buckets with a
     ``place``, and this instead of the bucket, if given."""
     words = texts.words(LETTERS_AND_DIGITS)
-    bucket = (words.hash % np.uint64(BUCKETS)).astype(np.int64)
-    doc = words.doc
+    doc, term = (np.concatenate(x) for x in zip((words.doc, words.hash), *map(words.beginnings, STEMS)))
+    bucket = (term % np.uint64(BUCKETS)).astype(np.int64)
     if place is not None:
         bucket = place[bucket]
         doc, bucket = doc[bucket >= 0], bucket[bucket >= 0]

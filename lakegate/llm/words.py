@@ -101,13 +101,27 @@ class Words:
         return len(self.start)
 
     @cached_property
-    def hash(self) -> np.ndarray:
-        """A 64-bit hash of each word's bytes."""
+    def _total(self) -> np.ndarray:
         n = len(self.texts.data)
+        total = np.zeros(n + 1, np.uint64)
         with np.errstate(over="ignore"):
-            total = np.zeros(n + 1, np.uint64)
             np.cumsum((self.texts.data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, n), out=total[1:])
-            return mix((total[self.end] - total[self.start]) * _powers(_INVERSE, n)[self.start])
+        return total
+
+    def _hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        with np.errstate(over="ignore"):
+            return mix((self._total[end] - self._total[start]) * _powers(_INVERSE, len(self.texts.data))[start])
+
+    @cached_property
+    def hash(self) -> np.ndarray:
+        """A 64-bit hash of each word's bytes."""
+        return self._hash(self.start, self.end)
+
+    def beginnings(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Words of more than ``size`` bytes: their documents, and a hash of
+        their first ``size`` bytes."""
+        long = self.end - self.start > size
+        return self.doc[long], self._hash(self.start[long], self.start[long] + size)
 
     def windows(self, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Windows of ``k`` words inside one document: position of the first
