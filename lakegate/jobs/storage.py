@@ -17,7 +17,7 @@ from lakegate.plans.layers import Shopper
 from lakegate.quality import audit
 from lakegate.quality import checks as c
 from lakegate.quality.drift import orphans_by_day
-from lakegate.session import new_work_dir
+from lakegate.session import new_work_dir, utc_time
 from lakegate.sources import history, versions
 from lakegate.sources.jsonl import export_jsonl, read_jsonl
 from lakegate.sources.tables import read_table, table_path
@@ -81,7 +81,7 @@ def incremental_silver_upsert(spark: SparkSession, root: str,
     """Refined orders built from loads up to ``cut``, then merged with the
     loads after it, newest load winning."""
     bronze = _orders(spark, root)
-    at = F.lit(cut).cast("timestamp")
+    at = utc_time(cut)
     table_dir = f"{new_work_dir(spark, 'silver')}/silver_orders"
     versions.write_next(refine(bronze.where(F.col("_loaded_at") <= at), ORDERS), table_dir)
     new = bronze.where(F.col("_loaded_at") > at)
@@ -103,7 +103,7 @@ def _visible(spark: SparkSession, root: str, until: dt.datetime | None) -> Shopp
     raw = {}
     for e in SHOPPER:
         t = read_table(spark, root, e.bronze_table)
-        raw[e.name] = t if until is None else t.where(F.col(e.load_col) < F.lit(until))
+        raw[e.name] = t if until is None else t.where(F.col(e.load_col) < utc_time(until))
     return Shopper(spark, root, overrides=raw)
 
 

@@ -22,11 +22,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def null_safe_key(df: DataFrame, col: str, prefix: str = "__") -> DataFrame:
-    """Add ``{prefix}{col}_v`` / ``{prefix}{col}_n`` so that a key which may be
-    null can be used in ordinary (null-rejecting) equi-joins and partitionings:
-    the null key becomes its own value instead of disappearing."""
-    return (df.withColumn(f"{prefix}{col}_n", F.col(col).isNull())
-              .withColumn(f"{prefix}{col}_v", F.coalesce(F.col(col), F.lit(0).cast("bigint"))))

@@ -96,7 +96,7 @@ def review_scores(reviews: DataFrame, users: DataFrame) -> DataFrame:
     known = per_user.join(users.select("user_id").where(F.col("user_id").isNotNull()).distinct(),
                           "user_id", "left_semi")
     return known.select("user_id", "reviews",
-                        (F.col("_wr") / F.col("_w")).cast("double").alias("weighted_rating"))
+                        F.try_divide("_wr", "_w").cast("double").alias("weighted_rating"))
 
 
 def daily_revenue_rated(fx: DataFrame, scores: DataFrame) -> DataFrame:

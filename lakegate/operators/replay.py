@@ -138,7 +138,7 @@ def backfill_daily(transactions_raw: DataFrame, reviews_raw: DataFrame, users_ra
               .join(known, "user_id")
               .where(F.col("__known_from") <= F.col("run_day"))
               .groupBy("user_id", "run_day")
-              .agg((F.sum(w * F.col("rating")) / F.sum(w)).cast("double").alias("weighted_rating")))
+              .agg(F.try_divide(F.sum(w * F.col("rating")), F.sum(w)).cast("double").alias("weighted_rating")))
 
     money = feeds.groupBy("run_day", "__day").agg(
         F.countDistinct("transaction_id").alias("orders"),

@@ -65,11 +65,6 @@ def duplicate_keys(df: DataFrame, col: str) -> DataFrame:
             .where(F.col(col).isNotNull() & (F.col("n_records") > 1)))
 
 
-def null_rows(df: DataFrame, col: str) -> DataFrame:
-    """Rows whose ``col`` is null."""
-    return df.where(F.col(col).isNull())
-
-
 def orphan_rows(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
     """Child rows whose non-null ``fk`` equals no parent ``pk``.
 
@@ -261,15 +256,6 @@ def custom_verdict(violations: DataFrame, check_name: str, table_name: str = "",
     return verdict_row(count_as_failures(violations), check_name, table_name, column_name)
 
 
-def skipped_verdict(df_template: DataFrame, check_name: str, table_name: str,
-                    column_name: str) -> DataFrame:
-    """A verdict row with status 'skipped' (its input was not built)."""
-    spark = df_template.sparkSession
-    return spark.createDataFrame(
-        [(check_name, table_name, column_name, SKIPPED, 0, 0.0, "upstream check failed")],
-        VERDICT_DDL)
-
-
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Union by name, combined as a balanced tree: every step is analysed
     eagerly, so a left-deep chain would re-analyse a growing plan each time."""

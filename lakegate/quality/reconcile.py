@@ -25,10 +25,12 @@ RECONCILE_CHECK = "bronze_silver_count_reconcile"
 
 def counts_reconcile(pairs: Iterable[tuple[str, DataFrame, DataFrame]],
                      ratio: float = 1.5) -> DataFrame:
-    """One row per (entity, bronze, silver): counts, ratio, status, failures
-    and a message."""
+    """One row per (entity, bronze, silver), also when both tables are empty:
+    counts, ratio, status, failures and a message."""
     rows = []
     for entity, bronze, silver in pairs:
+        rows.append(bronze.sparkSession.range(1).select(
+            F.lit(entity).alias("entity"), F.lit(0).alias("__b"), F.lit(0).alias("__s")))
         rows.append(bronze.select(F.lit(entity).alias("entity"), F.lit(1).alias("__b"),
                                   F.lit(0).alias("__s")))
         rows.append(silver.select(F.lit(entity).alias("entity"), F.lit(0).alias("__b"),
@@ -42,11 +44,11 @@ def counts_reconcile(pairs: Iterable[tuple[str, DataFrame, DataFrame]],
               .when(r >= ratio, F.lit(WARN)).otherwise(F.lit(PASS)))
     failures = (F.when(s == 0, b).when(s > b, s - b).when(r >= ratio, b - s)
                 .otherwise(F.lit(0)))
-    message = (F.when(s == 0, F.lit("silver is empty"))
-               .when(s > b, F.format_string("silver (%d) > bronze (%d): rows invented", s, b))
-               .when(r >= ratio, F.format_string(
-                   "bronze/silver ratio %.2f: possible double load masked by dedupe", r))
-               .otherwise(F.format_string("bronze=%d silver=%d ratio=%.2f", b, s, r)))
+    advice = (F.when(s == 0, F.lit("nothing was refined; check the delivery and rerun the refinement"))
+              .when(s > b, F.lit("refined rows without a landed row; rebuild silver from bronze"))
+              .when(r >= ratio, F.lit("many landed rows per refined row; look for a delivery landed twice"))
+              .otherwise(F.lit("counts agree")))
+    message = F.format_string("%s: %d landed, %d refined; %s", "entity", b, s, advice)
     return counts.select("entity", "bronze_rows", "silver_rows", r.alias("ratio"),
                          status.alias("status"), failures.cast("bigint").alias("failures"),
                          message.alias("message"))

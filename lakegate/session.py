@@ -8,9 +8,11 @@ never under a machine-local temporary folder.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -40,6 +42,14 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def utc_time(moment: dt.datetime) -> Column:
+    """``moment`` as a timestamp literal.  One without a zone is read as UTC,
+    whatever the zone of the machine that Spark's driver runs on."""
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=dt.timezone.utc)
+    return F.lit(moment).cast("timestamp")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured on the session."""
     root = spark.conf.get("spark.checkpoint.dir", None)

@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakegate.session import utc_time
 from lakegate.sources.tables import read_path
 
 ADVISORY_FILE_BYTES = 128 * 1024 * 1024
@@ -44,7 +45,7 @@ def version_time(table: DataFrame, version: int, load_col: str = "_loaded_at") -
 def latest_version_at(table: DataFrame, at: dt.datetime, load_col: str = "_loaded_at") -> int:
     """The last version loaded at or before ``at``."""
     hist = load_history(table, load_col)
-    row = hist.where(F.col("loaded_at") <= F.lit(at).cast("timestamp")) \
+    row = hist.where(F.col("loaded_at") <= utc_time(at)) \
         .agg(F.max("version").alias("v")).collect()[0]
     if row.v is None:
         raise ValueError(f"no load at or before {at}")

@@ -44,7 +44,7 @@ def gate_stream(stream: DataFrame, rates: DataFrame, accepted_path: str, quarant
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         checked = batch.join(known, "currency", "left").withColumn("problem", reason) \
-            .drop("__rate_known")
+            .drop("__rate_known").persist()
         stats = checked.agg(F.count(F.lit(1)).alias("n"),
                             F.count_if(F.col("problem").isNotNull()).alias("bad")).collect()[0]
         n, bad = int(stats.n), int(stats.bad)
@@ -66,6 +66,7 @@ def gate_stream(stream: DataFrame, rates: DataFrame, accepted_path: str, quarant
             [(batch_id, n, n_pass, n - n_pass, "blocked" if blocked else
               ("quarantined" if bad else "passed"))], REPORT_DDL)
         report.write.mode("overwrite").parquet(f"{report_path}/batch={batch_id}")
+        checked.unpersist()
 
     run_available(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply))
     return stream.sparkSession.read.parquet(report_path).select(

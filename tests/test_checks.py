@@ -112,3 +112,10 @@ def test_gated_publish_keeps_previous_version_on_failure(spark):
     r2 = gated_publish(_ids(spark, [9]), bad, dest)
     assert not r2.published
     assert sorted(r.id for r in versions.read_current(spark, dest).collect()) == [1, 2]
+
+
+def test_reconcile_reports_an_entity_without_any_rows(spark):
+    from lakegate.quality.reconcile import counts_reconcile
+    none = spark.range(0)
+    row, = counts_reconcile([("orders", none, none)]).collect()
+    assert (row.entity, row.status, row.bronze_rows, row.silver_rows) == ("orders", "fail", 0, 0)

@@ -81,7 +81,7 @@ def test_backlog_landing_uses_arrival_times(spark, delivery):
         os.utime(path, (t, t))
         stamps[name] = dt.datetime(2025, 2, 3 + i, 2, 0, 0)
     table = os.path.join(tempfile.mkdtemp(), "bronze_orders")
-    landing.land_feed(spark, f"{delivery}/orders", table, ORDERS, declared=True)
+    landing.land_feed(spark, f"{delivery}/orders", table, ORDERS)
     got = {r.f.split("/orders/")[1]: r._loaded_at
            for r in read_path(spark, table).select(F.col("_source_file").alias("f"),
                                                   "_loaded_at").distinct().collect()}
@@ -145,3 +145,47 @@ def test_audit_columns_stamp_clock_path_and_feed(spark, delivery):
     out = landing.audit_columns(raw, CLOCK, source="orders").collect()
     assert {r._loaded_at for r in out} == {CLOCK} and {r._source for r in out} == {"orders"}
     assert {r._source_file.split("/orders/")[1] for r in out} == set(LINES)
+
+
+def _deliver(folder, name, lines):
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+        fh.writelines(line + "\n" for line in lines)
+
+
+def test_deliveries_are_kept_exactly_or_refused(spark):
+    root, table = tempfile.mkdtemp(), os.path.join(tempfile.mkdtemp(), "bronze_orders")
+    _deliver(f"{root}/whole", "a.jsonl", ['{"order_id": 1, "amount": 12, "status": null}'])
+    _deliver(f"{root}/cents", "a.jsonl", ['{"order_id": 2, "amount": 12.75}'])
+    for part in ("whole", "cents"):
+        landing.land_feed(spark, f"{root}/{part}", table, ORDERS, clock=CLOCK)
+    amounts = {r.order_id: r.amount for r in read_path(spark, table).collect()}
+    assert amounts == {1: 12.0, 2: 12.75}
+
+    _deliver(f"{root}/text", "a.jsonl", ['{"order_id": 3, "amount": "12.50 USD"}'])
+    _deliver(f"{root}/column", "a.jsonl", ['{"order_id": 3, "coupon": "X"}'])
+    for part, column in (("text", "amount"), ("column", "coupon")):
+        with pytest.raises(landing.DeliveryMismatch, match=column):
+            landing.land_feed(spark, f"{root}/{part}", table, ORDERS, clock=CLOCK)
+    assert read_path(spark, table).count() == 2
+
+
+def test_empty_first_delivery_does_not_fix_the_schema(spark):
+    root, table = tempfile.mkdtemp(), os.path.join(tempfile.mkdtemp(), "feed")
+    _deliver(f"{root}/file", "a.jsonl", [])
+    os.makedirs(f"{root}/folder")
+    assert landing.land(spark, f"{root}/folder", table, clock=CLOCK).rows == 0
+    assert landing.land(spark, f"{root}/file", table, clock=CLOCK).rows == 0
+    _deliver(f"{root}/full", "a.jsonl", ['{"n": 1.5}'])
+    landing.land(spark, f"{root}/full", table, clock=CLOCK)
+    assert [r.n for r in read_path(spark, table).collect()] == [1.5]
+
+
+def test_resume_lands_oddly_named_files_once(spark):
+    folder, table = tempfile.mkdtemp(), os.path.join(tempfile.mkdtemp(), "feed")
+    for name in ("a b.jsonl", "p%20q.jsonl", "x[1].jsonl"):
+        _deliver(folder, name, ['{"n": 1}'])
+    first = landing.land_new_files(spark, folder, table, CLOCK).collect()
+    assert len(first) == 3 and all(r.rows == 1 for r in first)
+    assert landing.land_new_files(spark, folder, table, CLOCK + dt.timedelta(hours=1)).count() == 0
+    assert read_path(spark, table).count() == 3
