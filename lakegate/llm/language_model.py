@@ -29,7 +29,7 @@ from lakegate.llm.stored import corpus, stored
 STATES, ROUNDS = 4, 5
 #: Words that are classes of their own, classes of the others, and words whose
 #: counts every task knows.
-FREQUENT, ENDINGS, KNOWN = 4096, 512, 250_000
+FREQUENT, ENDINGS, KNOWN = 4096, 512, 100_000
 END = FREQUENT + ENDINGS
 CLASSES = END + 1
 #: Tokens that a training sequence has at most, and that a task works on at once.
@@ -76,7 +76,7 @@ class Vocabulary:
 
 def read_vocabulary(counts: DataFrame, documents: int) -> Vocabulary:
     """Totals over all counted words and the ``KNOWN`` most frequent ones."""
-    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN).collect()
+    top = stored(counts.orderBy(F.desc("n"), "word").limit(KNOWN), "frequent-words").orderBy(F.desc("n"), "word").collect()
     words, n = [bytes(r.word) for r in top], np.array([r.n for r in top], np.int64)
     ending = (F.crc32(F.expr("right(hex(word), 4)")) % ENDINGS).cast("int")
     totals = counts.groupBy(ending.alias("e")).agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect()
