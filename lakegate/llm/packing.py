@@ -30,14 +30,15 @@ WINDOW = 2048
 CLASS_WIDTH = 8
 END_ID = 1
 #: Words whose ids a worker remembers.
-KNOWN_WORDS = 700_000
+KNOWN_WORDS = 300_000
 
 
 class Encoder:
     """Token ids of texts, as bytes of little-endian unsigned 32-bit numbers.
 
     For tokenizers that never join characters across white space: every word is
-    encoded once and remembered.
+    encoded once and remembered.  If the tokenizer only lower-cases plain ASCII
+    words, these go straight to its model, which takes a third of the time.
     """
 
     def __init__(self, definition: str):
@@ -45,6 +46,19 @@ class Encoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[bytes, bytes] = {}
+        self.plain = all(self.by_model(w) == self.tokenizer.encode(w.decode(), add_special_tokens=False).ids
+                         for w in (b"a", b"The", b"words", b"Tokenization", b"zqxjkv", b"USA"))
+
+    def by_model(self, word: bytes) -> list[int]:
+        return [t.id for t in self.tokenizer.model.tokenize(word.lower().decode())]
+
+    def encode_new(self, words: list[bytes]) -> dict[bytes, bytes]:
+        direct = [self.plain and w.isalpha() for w in words]  # isalpha: ASCII letters only
+        other = [w for w, d in zip(words, direct) if not d]
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)
+        ids = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(other, found)}
+        ids.update((w, np.array(self.by_model(w), "<u4").tobytes()) for w, d in zip(words, direct) if d)
+        return ids
 
     def encode(self, text: str) -> bytes:
         words = text.encode().split()
@@ -52,13 +66,11 @@ class Encoder:
             return b"".join(map(self.known.__getitem__, words))
         except KeyError:
             pass
-        new = [w for w in set(words) if w not in self.known]
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        ids = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, found)}
+        ids = self.encode_new([w for w in set(words) if w not in self.known])
         if len(self.known) + len(ids) <= KNOWN_WORDS:
             self.known.update(ids)
             return b"".join(map(self.known.__getitem__, words))
-        return b"".join(ids.get(w) or self.known.get(w, b"") for w in words)
+        return b"".join([ids[w] if w in ids else self.known[w] for w in words])
 
 
 _encoders: dict[int, Encoder] = {}

@@ -162,7 +162,9 @@ class Words:
 def in_chunks(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, int, Texts]]:
     """The texts of an Arrow column (null: empty) in chunks of about
     ``CHUNK_BYTES``: first row, end row, texts.  No text is cut."""
-    column = pc.fill_null(column, "").cast(pa.large_string())
+    if column.null_count:
+        column = pc.fill_null(column, "")
+    column = column.cast(pa.large_string())
     bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
     lo = 0
