@@ -17,7 +17,7 @@ from lakegate.quality import audit
 from lakegate.quality import checks as c
 from lakegate.quality import reports as rp
 from lakegate.quality.reconcile import as_verdicts
-from lakegate.session import new_work_dir
+from lakegate.session import new_work_dir, utc_time
 from lakegate.sql import compose
 from lakegate.sources.tables import read_table
 from lakegate.specs import (
@@ -136,7 +136,7 @@ def qc_log_append(spark: SparkSession, root: str, run_id: str = DEFAULT_RUN_ID,
     log_path = f"{new_work_dir(spark, 'qc')}/qc_log"
     log = _run_log(spark, root, run_id, run_clock, log_path)
     return log.where((F.col("invocation_id") == run_id)
-                     & (F.col("logged_at") == F.lit(run_clock).cast("timestamp")))
+                     & (F.col("logged_at") == utc_time(run_clock)))
 
 
 def qc_open_issues(spark: SparkSession, root: str) -> DataFrame:
