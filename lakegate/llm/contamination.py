@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegate.llm.stored import corpus, stored
+from lakegate.llm.stored import corpus, in_small_batches, stored
 from lakegate.llm.words import LETTERS_AND_DIGITS, Words, in_chunks
 
 #: Words of a window, of a fingerprint, and fingerprints to choose from.
@@ -121,7 +121,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, text_col: str = "text
     words and no hits; an item without words is never found; items that
     repeat count once.  An empty benchmark finds nothing.
     """
-    found = documents.withColumn(name, F.lit(None).cast(LEAK))
+    found = in_small_batches(documents).withColumn(name, F.lit(None).cast(LEAK))
     waiting = False
     for block in benchmark_blocks(benchmark, item_col, item_text_col):
         if waiting:  # a worker holds one block at a time

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakegate.llm.stored import corpus, stored
+from lakegate.llm.stored import corpus, in_small_batches, stored
 
 WINDOW = 2048
 #: Lengths are planned in classes this wide, so a planned window has room left
@@ -221,7 +221,7 @@ def pack(documents: DataFrame, definition: str, id_col: str = "doc_id", text_col
     table gives no pieces.
     """
     spark = documents.sparkSession
-    docs = stored(encode_documents(documents, definition, id_col, text_col, end_id, window), "token-ids")
+    docs = stored(encode_documents(in_small_batches(documents), definition, id_col, text_col, end_id, window), "token-ids")
     rest = F.col("tokens") % window
     counts = docs.groupBy("task", rest.alias("rest")).agg(
         F.count("*").alias("n"), F.sum(F.floor(F.col("tokens") / window)).alias("w"))

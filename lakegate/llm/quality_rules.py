@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegate.llm.stored import corpus
+from lakegate.llm.stored import corpus, in_small_batches
 from lakegate.llm.words import BETWEEN_SPACES, LINES, Texts, Words, in_chunks, mix
 
 #: Documents whose rule times and verdicts set the order.
@@ -152,7 +152,7 @@ def order_rules(documents: DataFrame, rules: list[Rule], text_col: str = "text",
                     yield pa.RecordBatch.from_pydict(
                         {"rule": [k], "seconds": [took], "docs": [hi - lo], "bad": [np.packbits(bad).tobytes()]})
 
-    rows = (documents.select(text_col).limit(sample_rows)
+    rows = (in_small_batches(documents).select(text_col).limit(sample_rows)
             .mapInArrow(timed, "rule long, seconds double, docs long, bad binary").collect())
     if not rows:
         return list(rules)

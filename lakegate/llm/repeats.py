@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegate.llm.sharding import text_bytes
-from lakegate.llm.stored import corpus
+from lakegate.llm.stored import corpus, in_small_batches
 from lakegate.llm.words import in_chunks, mix
 
 WINDOW = 13
@@ -93,7 +93,7 @@ def repeated_windows(documents: DataFrame, id_col: str, text_col: str, size: int
         return pa.table({"doc": np.concatenate((known_doc, doc[again])),
                          "repeat": np.concatenate((known_window, window[again])).view(np.int64)})
 
-    rows = documents.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long"), text_col)
+    rows = in_small_batches(documents).where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long"), text_col)
     return (rows.mapInArrow(held, "bucket int, repeated boolean, docs binary, counts binary, windows binary")
             .groupBy("bucket").applyInArrow(met, "doc long, repeat long"))
 

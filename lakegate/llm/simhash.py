@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegate.llm.components import components
-from lakegate.llm.stored import corpus, stored
+from lakegate.llm.stored import corpus, in_small_batches, stored
 from lakegate.llm.words import BETWEEN_SPACES, in_chunks
 
 SHINGLE, MAX_BITS = 3, 3
@@ -191,7 +191,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     def printed(text: pa.Array) -> pa.Array:
         return pa.array(fingerprints(text, shingle).view(np.int64))
 
-    rows = stored(documents.select(F.col(id_col), printed(F.col(text_col)).alias("bits")), "fingerprints")
+    rows = stored(in_small_batches(documents).select(F.col(id_col), printed(F.col(text_col)).alias("bits")), "fingerprints")
     prints = stored(rows.groupBy("bits").agg(F.min(id_col).alias("least")), "distinct-fingerprints")
     groups = components(near_links(prints, max_bits))
     rooted = prints.join(groups, prints.bits == groups.node, "left").select(

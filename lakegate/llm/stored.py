@@ -1,4 +1,4 @@
-"""Tables kept between the steps of one operator."""
+"""How operators read documents, hand them to Python and keep tables between steps."""
 
 from __future__ import annotations
 
@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakegate.session import new_work_dir
 
+#: Bytes of rows that Spark hands to a Python worker at once.
+BATCH_BYTES = 4 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once to the cluster's shared folder and read back, so
@@ -16,5 +20,16 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_small_batches(documents: DataFrame) -> DataFrame:
+    """``documents``, for an operator that reads them in Python workers.
+
+    Spark's usual batch of 10,000 rows takes tens of megabytes in the executor
+    and again in its worker.  From here on the session bounds a batch by its
+    bytes, however long the texts are.
+    """
+    documents.sparkSession.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+    return documents
+
+
 def corpus(spark: SparkSession, root: str, name: str = "documents") -> DataFrame:
-    return spark.read.parquet(f"{root}/{name}.parquet")
+    return in_small_batches(spark.read.parquet(f"{root}/{name}.parquet"))
