@@ -25,6 +25,11 @@ def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     return publish(Marketplace(spark, root).daily_revenue(), "fct_daily_revenue")
 
 
+def card_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every market price of each card with the period in which it was current."""
+    return publish(m.price_history(Marketplace(spark, root).bronze(CARDS)), "card_price_history")
+
+
 def approx_daily_distinct_collectors(spark: SparkSession, root: str) -> DataFrame:
     """Per order day, an estimate of distinct paying collectors (mergeable
     sketches instead of exact distinct sets)."""
@@ -115,3 +120,19 @@ EVENT_GAPS_SQL = compose(s.EVENT_GAPS_SQL, *_STG)
 SESSIONIZE_EVENTS_SQL = compose(s.SESSIONIZE_EVENTS_SQL, *_STG)
 USER_SESSIONS_SQL = compose(s.USER_SESSIONS_SQL, *_STG)
 USER_ACTIVITY_SQL = compose(s.USER_ACTIVITY_BODY_SQL, *_SCORES)
+
+CARD_PRICE_HISTORY_SQL = """
+WITH per_load AS (
+  SELECT card_id, _loaded_at, CAST(market_price AS DECIMAL(10,2)) AS price,
+         row_number() OVER (PARTITION BY card_id, _loaded_at ORDER BY
+           _source_file DESC, card_name DESC NULLS LAST, set_name DESC NULLS LAST,
+           card_number DESC NULLS LAST, rarity DESC NULLS LAST, card_type DESC NULLS LAST,
+           market_price DESC NULLS LAST) AS rn
+  FROM bronze_cards),
+changes AS (
+  SELECT card_id, _loaded_at, price, lag(price) OVER w AS before, row_number() OVER w AS k
+  FROM per_load WHERE rn = 1 WINDOW w AS (PARTITION BY card_id ORDER BY _loaded_at))
+SELECT card_id, price AS market_price, _loaded_at AS valid_from,
+       lead(_loaded_at) OVER (PARTITION BY card_id ORDER BY _loaded_at) AS valid_to
+FROM changes WHERE k = 1 OR price IS DISTINCT FROM before
+"""

@@ -16,6 +16,7 @@ from lakegate.plans.layers import Marketplace, Shopper
 from lakegate.quality import audit
 from lakegate.quality import checks as c
 from lakegate.quality import reports as rp
+from lakegate.quality.declared import run_checks
 from lakegate.quality.reconcile import as_verdicts
 from lakegate.session import new_work_dir, utc_time
 from lakegate.sql import compose
@@ -102,6 +103,34 @@ def quality_gate(spark: SparkSession, root: str) -> DataFrame:
         "check_name", "table_name", "column_name", "status", "failures")
 
 
+#: Checks on the raw shopper feeds and the rate sheet.
+RAW_FEED_CHECKS = [
+    {"check": "unique", "table": "fx_rates", "column": "currency"},
+    {"check": "not_null", "table": "users_raw", "column": "email", "warn_above": 0, "fail_above": None},
+    {"check": "not_null", "table": "users_raw", "column": "phone"},
+    {"check": "relationships", "table": "transactions_raw", "column": "currency",
+     "parent": "fx_rates", "parent_column": "currency"},
+    {"check": "relationships", "table": "reviews_raw", "column": "user_id",
+     "parent": "users_raw", "parent_column": "user_id", "warn_above": 0, "fail_above": 150},
+    {"check": "orphan_rate", "table": "transactions_raw", "column": "user_id",
+     "parent": "users_raw", "parent_column": "user_id", "max_pct": 1.5},
+    {"check": "accepted_values", "table": "reviews_raw", "column": "rating", "values": ["1", "2", "3", "4", "5"]},
+    {"check": "accepted_range", "table": "transactions_raw", "column": "amount", "min": 0},
+    {"check": "row_count", "table": "fx_rates", "min": 16, "max": 24},
+]
+
+
+def declared_checks_run(spark: SparkSession, root: str, checks: list[dict] = RAW_FEED_CHECKS,
+                        log_path: str | None = None, run_id: str = DEFAULT_RUN_ID,
+                        run_clock: dt.datetime = DEFAULT_RUN_CLOCK) -> DataFrame:
+    """Run a list of checks over the tables stored under ``root``, append the
+    verdicts to the check log and return one row per check."""
+    verdicts = run_checks(spark, lambda name: read_table(spark, root, name), checks)
+    audit.append_log(audit.log_rows(verdicts, run_id, run_clock, "declared"),
+                     log_path or f"{new_work_dir(spark, 'qc')}/qc_log")
+    return verdicts.select("check_name", "table_name", "column_name", "status", "failures")
+
+
 def stage_report(spark: SparkSession, root: str) -> DataFrame:
     """Checks passed and failed per stage of the shopper pipeline."""
     return sp.stage_report(sp.verify_stages(Shopper(spark, root)))

@@ -26,6 +26,7 @@ from lakegate.specs import COLLECTORS, ORDERS, SHOPPER
 AS_OF_DEFAULT = dt.datetime(2025, 3, 1, 0, 0, 0)
 CUT_DEFAULT = dt.datetime(2025, 4, 1, 0, 0, 0)
 RATED_DAY = "revenue_date"
+LOOKBACK_DAYS = 21
 
 
 def _orders(spark: SparkSession, root: str) -> DataFrame:
@@ -108,19 +109,27 @@ def _visible(spark: SparkSession, root: str, until: dt.datetime | None) -> Shopp
 
 
 def daily_revenue_incremental(spark: SparkSession, root: str,
-                              cut: dt.datetime = CUT_DEFAULT) -> DataFrame:
+                              cut: dt.datetime = CUT_DEFAULT, lookback: int = 0) -> DataFrame:
     """Rated daily revenue stored from rows ingested up to ``cut``, then
-    refreshed incrementally from the last stored day over all rows."""
+    refreshed incrementally over all rows, from ``lookback`` days before the
+    last stored day."""
     table_dir = f"{new_work_dir(spark, 'rated')}/fct_daily_revenue"
     first = _visible(spark, root, cut + dt.timedelta(microseconds=1))
     versions.write_next(_rated_builder(first)(None), table_dir)
     stored = versions.read_current(spark, table_dir)
     refreshed = inc.recompute_from(stored, _rated_builder(_visible(spark, root, None)),
-                                   RATED_DAY, "transacted_at")
+                                   RATED_DAY, "transacted_at", lookback)
     versions.write_next(refreshed, table_dir)
     return versions.read_current(spark, table_dir)
 
 
+def daily_revenue_lookback(spark: SparkSession, root: str, cut: dt.datetime = CUT_DEFAULT,
+                           lookback: int = LOOKBACK_DAYS) -> DataFrame:
+    """The incremental refresh with a lookback, so that transactions that arrive
+    late still reach days already closed."""
+    return daily_revenue_incremental(spark, root, cut, lookback)
+
+
 def daily_revenue_backfill(spark: SparkSession, root: str) -> DataFrame:
     """The rated revenue mart as the incremental run, replayed once per
     ingestion day in order, would have left it (one distributed pass)."""

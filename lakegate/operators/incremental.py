@@ -22,23 +22,29 @@ def merge_new_loads(existing: DataFrame, new_bronze: DataFrame, entity: Entity)
     return upsert(existing, refine(new_bronze, entity), entity.key)
 
 
-def last_stored_day(table: DataFrame, day_col: str):
-    """Greatest stored day (a scalar), or None for an empty table."""
-    return table.agg(F.max(day_col).alias("m")).collect()[0].m
+def last_stored_day(table: DataFrame, day_col: str, lookback: int = 0):
+    """Greatest stored day less ``lookback`` days (a scalar), or None for an
+    empty table."""
+    last = F.max(day_col)
+    if lookback:
+        last = last - F.make_dt_interval(F.lit(lookback))
+    return table.agg(last.alias("m")).collect()[0].m
 
 
-def recompute_from(table: DataFrame | None, build, day_col: str, ts_filter_col: str):
+def recompute_from(table: DataFrame | None, build, day_col: str, ts_filter_col: str,
+                   lookback: int = 0):
     """Incremental refresh of a per-day table.
 
     ``build(since)`` returns the per-day rows computed from inputs whose
     ``ts_filter_col`` is at or after ``since`` (all inputs when ``since`` is
     None).  Days at or after the last stored day are replaced or added; earlier
-    days and the null-day row keep their stored values.  An empty or missing
+    days and the null-day row keep their stored values.  With a ``lookback`` the
+    recomputed days begin that many days earlier, for rows that arrive late.  An empty or missing
     table is built in full.
     """
     if table is None:
         return build(None)
-    m = last_stored_day(table, day_col)
+    m = last_stored_day(table, day_col, lookback)
     if m is None:
         return build(None)
     fresh = build(m)

@@ -7,10 +7,13 @@ a handful of rows, so no task ever receives a hot key's raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakegate.functions.parsing import money
+from lakegate.operators.dedupe import latest_per_key
 from lakegate.operators.joins import broadcast_if_small
+from lakegate.specs import CARDS
 
 # fx_rates is a rate sheet of one row per currency; it is broadcast only when
 # it really is that small.
@@ -124,6 +127,25 @@ def daily_revenue_rated(fx: DataFrame, scores: DataFrame) -> DataFrame:
             .select(money["revenue_date"], "orders", "gross_revenue", "avg_rating_that_day"))
 
 
+def price_history(cards: DataFrame) -> DataFrame:
+    """Each landed card's market prices with the period in which each was
+    current; ``valid_to`` is null for the latest.
+
+    A load's price is that of its newest row for the card.  A load that repeats
+    the price before it starts no new period; a price that comes back does.
+    Cards without an id form one card.
+    """
+    per_load = latest_per_key(cards, [CARDS.key, CARDS.load_col], CARDS.recency, CARDS.raw_columns,
+                              keep_recency=True)
+    loads = Window.partitionBy("card_id").orderBy("valid_from")  # one row per load of the card
+    price = F.struct("market_price")  # unlike the price itself never null, so a first load shows
+    return (per_load.select("card_id", money("market_price").alias("market_price"),
+                            F.col(CARDS.load_col).alias("valid_from"))
+            .withColumn("__before", F.lag(price).over(loads))
+            .where(~price.eqNullSafe(F.col("__before")))
+            .select("card_id", "market_price", "valid_from", F.lead("valid_from").over(loads).alias("valid_to")))
+
+
 def pricing_features(cards: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
     """Per catalogue card: units sold, distinct orders, market price and the
     share of its (known) orders that were returned.
