@@ -14,8 +14,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +29,7 @@ LABELLED_PAGES = 2000
 OUTSIDE_COST, EDGE_COST = 1.0, 200.0
 
 #: Elements whose content is never main text.
-APART = set("head nav header footer aside form script style template noscript iframe svg object "
+APART = set("nav header footer aside form script style template noscript iframe svg object "
             "canvas select button textarea dialog menu audio video math".split())
 #: Words in a class or id that say the same of any element.
 APART_WORDS = set("ad ads adv advert adverts advertisement advertising banner sponsor sponsored promo "
@@ -48,6 +48,19 @@ BLOCKS = set("address article blockquote body center dd details div dl dt fields
 PROSE = set("p h1 h2 h3 h4 h5 h6 b strong i em u s q br wbr span a abbr cite code kbd samp var mark small "
             "sub sup time img picture figure figcaption blockquote pre ul ol li dl dt dd hr table thead "
             "tbody tr td th".split())
+#: Elements without content.
+VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+CELLS = ("table", "caption", "td", "th")
+TABLE_PARTS = {"caption", "thead", "tbody", "tfoot", "tr", "td", "th"}
+#: Elements whose end tag may be left out: they end before the first of these
+#: siblings that does not stand in one of these parents of its own.
+UNCLOSED = {"p": ((), ()), "li": (("li",), ("ul", "ol", "menu")), "option": (("option",), ("select",)),
+            **dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl",))),
+            **dict.fromkeys(("td", "th"), (("td", "th"), ("table",))), "tr": (("tr",), ("table",)),
+            **dict.fromkeys(("thead", "tbody", "tfoot"), (("thead", "tbody", "tfoot"), ("table",)))}
+#: Elements that the end tag of a ``b``, ``span`` or the like does not end.
+HOLDING = BLOCKS | APART | TABLE_PARTS
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -71,34 +84,82 @@ def is_apart(name: str, attributes: str) -> bool:
     return not APART_WORDS.isdisjoint(re.findall(r"[a-z]+", words))
 
 
+def element_ends(tags: list[re.Match]) -> dict[int, tuple[int, bool]]:
+    """For each start tag, by its place in ``tags``: the tag at which its element
+    ends, and whether that tag belongs to it.
+
+    Where HTML lets an end tag be left out, the element ends as in a browser: a
+    ``p`` at the next block, a list item or table cell at the next one, and each
+    at the end of what it stands in.  Any other element without an end tag is
+    its start tag alone, as nothing says how far it was meant to reach.
+    """
+    ends: dict[int, tuple[int, bool]] = {}
+    stack: list[tuple[str, int]] = []
+    depths: defaultdict[str, list[int]] = defaultdict(list)  # where a name is open; under "", where any block is
+
+    def innermost(names: Iterable[str]) -> int:
+        return max((depths[n][-1] for n in names if depths[n]), default=-1)
+
+    def close(depth: int, k: int, own: bool = False) -> None:
+        while len(stack) > depth:
+            name, start = stack.pop()
+            for n in (name, "") if name in HOLDING else (name,):
+                depths[n].pop()
+            if own and len(stack) == depth:
+                ends[start] = k, True
+            else:
+                ends[start] = (k, False) if name in UNCLOSED else (start, True)
+
+    for k, m in enumerate(tags):
+        tag = (m["name"] or "").lower()
+        name = "h1" if tag in HEADINGS else tag  # any heading's end tag ends a heading
+        if m["end"]:
+            walls = () if name == "table" else ("table",) if name in TABLE_PARTS else CELLS if name in HOLDING else ("",)
+            if innermost([name]) > innermost(walls):
+                close(depths[name][-1], k, own=True)
+        elif name:
+            siblings, parents = UNCLOSED.get(name, ((), ()))
+            if innermost(siblings) > innermost(parents):
+                close(innermost(siblings), k)
+            if name in BLOCKS and depths["p"] and depths["p"][-1] == depths[""][-1]:
+                close(depths["p"][-1], k)
+            if tag in VOID or m["more"].endswith("/"):
+                ends[k] = k, True
+                continue
+            for n in (name, "") if name in HOLDING else (name,):
+                depths[n].append(len(stack))
+            stack.append((name, k))
+    close(0, len(tags))
+    return ends
+
+
 def pieces(page: str) -> Iterator[tuple[str, str]]:
     """Text (``"", text``) and tags (``name, ""``; closing ones as ``/name``) in
     page order.  Elements that are apart, comments and the like give ``-``."""
-    at, lower = 0, None
-    apart, depth = "", 0
-    for m in TOKEN.finditer(page):
-        if not apart and m.start() > at:
+    tags = list(TOKEN.finditer(page))
+    ends = element_ends(tags)
+    at = k = 0
+    while k < len(tags):
+        m = tags[k]
+        if m.start() > at:
             yield "", page[at:m.start()]
         at = m.end()
         name = (m["name"] or "").lower()
-        if apart:
-            if name == apart:
-                depth += -1 if m["end"] else not m["more"].endswith("/")
-                if not depth:
-                    apart = ""
-            continue
         if not name:
             yield "-", ""
         elif m["end"]:
             yield f"/{name}", ""
         elif is_apart(name, m["more"]):
-            lower = lower or page.lower()
-            if not m["more"].endswith("/") and lower.find(f"</{name}", at) >= 0:
-                apart, depth = name, 1
             yield "-", ""
+            k, own = ends[k]
+            if not own:
+                at = tags[k].start() if k < len(tags) else len(page)
+                continue
+            at = tags[k].end()
         else:
             yield name, ""
-    if not apart and at < len(page):
+        k += 1
+    if at < len(page):
         yield "", page[at:]
 
 

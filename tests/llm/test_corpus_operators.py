@@ -102,6 +102,18 @@ def test_main_text_of_pages():
     assert [html_text.main_text(p, costs) for p in (None, "", "<p>", "<!-- open")] == [""] * 4
 
 
+@pytest.mark.parametrize("page", [
+    '<article><p class="share">Share<p>First words</p><p>Second words</p></article>',
+    '<article><p class="share">Share <b>this<div>First words</div><p>Second words</article>',
+    '<article><ul><li class="share">Share<ul><li>Mail</ul><li>First words</li></ul><p>Second words</p></article>',
+    '<article><ul><li class="share">Share</ul><p>First words<p>Second words</article>',
+    '<article><table><tr><td class="ad">Buy<td>First words<tr><td>Second words</table></article>',
+    '<article><div class="ad"><p>Buy</div>First words<p>Second words</p></article>',
+])
+def test_skipped_elements_end_where_html_ends_them(page):
+    assert html_text.main_text(page, html_text.tag_costs(Counter())) == "First words\nSecond words"
+
+
 def test_benchmark_windows_equal_search(spark):
     item = prose(9, 30).split()
     items = [(1, " ".join(item)), (2, "short leaked answer"), (2, None), (3, ""), (4, " ".join(item[15:]))]
