@@ -5,9 +5,11 @@ costs something, and the stretch with the highest total is the main text; one
 pass finds it.  What a tag costs is learned from pages whose authors marked
 the main text (``<article>`` or ``<main>``): tags seen only inside it cost
 nothing, tags seen outside cost a word, and the marks themselves cost so much
-that a stretch does not reach over them.  An element that by its name, class
-or id holds no main text (a menu, an advert, a script) counts as one tag with
-everything in it.
+that a stretch does not reach over them.  A small element that by its name,
+class or id is a side matter (a menu, an advert) counts as one tag with
+everything in it.  Names can mislead: an element around an article or heading is
+read like any other; so is one with much of the page's text if only its class or
+id speaks against it, but it scores less.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import html
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +30,16 @@ from lakegate.llm.stored import corpus
 LABELLED_PAGES = 2000
 #: What a tag outside the main text costs, and one at its edge, in words.
 OUTSIDE_COST, EDGE_COST = 1.0, 200.0
+#: Elements whose class or the like says that they are a side matter are passed
+#: over while those of the same name hold at most this share of a page's words;
+#: larger ones are read, with their words and tags at this weight.
+SIDE_SHARE, DOUBTED = 1 / 3, 0.25
 
-#: Elements whose content is never main text.
+#: Elements whose content is rarely main text.  All but those of ``LOOSE`` are
+#: defined as something else, so their size does not matter.
 APART = set("nav header footer aside form script style template noscript iframe svg object "
             "canvas select button textarea dialog menu audio video math".split())
+LOOSE = {"form", "header"}
 #: Words in a class or id that say the same of any element.
 APART_WORDS = set("ad ads adv advert adverts advertisement advertising banner sponsor sponsored promo "
                   "promotion nav navbar navigation menu breadcrumb breadcrumbs header masthead footer "
@@ -40,6 +49,8 @@ APART_WORDS = set("ad ads adv advert adverts advertisement advertising banner sp
                   "disclaimer toolbar skip".split())
 #: Elements that wrap a whole page and so say nothing about their content.
 WHOLE = {"html", "body", "article", "main"}
+#: Elements that a page has for its main text.
+MARKS = {"article", "main", "h1"}
 #: Elements that a browser sets on lines of their own.
 BLOCKS = set("address article blockquote body center dd details div dl dt fieldset figcaption figure "
              "footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table "
@@ -72,16 +83,16 @@ NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re
 Costs = dict[str, float]
 
 
-def is_apart(name: str, attributes: str) -> bool:
-    """Whether an element's name, class, id or role says it holds no main text."""
-    if name in APART:
-        return True
-    if not attributes or name in WHOLE:
-        return False
-    if re.search(r"(?<![\w-])hidden(?![\w-])", re.sub(r"\"[^\"]*\"|'[^']*'", "", attributes)):
-        return True
-    words = " ".join(NAMED.findall(attributes)).lower()
-    return not APART_WORDS.isdisjoint(re.findall(r"[a-z]+", words))
+def side_names(name: str, attributes: str) -> set[str]:
+    """What in an element's name, class, id or role says that it is a side matter."""
+    if name in WHOLE:
+        return set()
+    found = {name} & APART
+    if attributes:
+        if re.search(r"(?<![\w-])hidden(?![\w-])", re.sub(r"\"[^\"]*\"|'[^']*'", "", attributes)):
+            found.add("hidden")
+        found |= APART_WORDS.intersection(re.findall(r"[a-z]+", " ".join(NAMED.findall(attributes)).lower()))
+    return found
 
 
 def element_ends(tags: list[re.Match]) -> dict[int, tuple[int, bool]]:
@@ -114,7 +125,8 @@ def element_ends(tags: list[re.Match]) -> dict[int, tuple[int, bool]]:
         tag = (m["name"] or "").lower()
         name = "h1" if tag in HEADINGS else tag  # any heading's end tag ends a heading
         if m["end"]:
-            walls = () if name == "table" else ("table",) if name in TABLE_PARTS else CELLS if name in HOLDING else ("",)
+            walls = (() if name == "table" else ("table",) if name in TABLE_PARTS
+                     else CELLS if name in HOLDING else ("",))
             if innermost([name]) > innermost(walls):
                 close(depths[name][-1], k, own=True)
         elif name:
@@ -133,41 +145,69 @@ def element_ends(tags: list[re.Match]) -> dict[int, tuple[int, bool]]:
     return ends
 
 
-def pieces(page: str) -> Iterator[tuple[str, str]]:
+def side_elements(page: str, tags: list[re.Match], ends: dict[int, tuple[int, bool]]) -> dict[int, bool]:
+    """Start tags of elements named as a side matter, and whether each is passed
+    over.  Those around an article or heading are left out."""
+    named = {k: found for k in ends if (found := side_names(tags[k]["name"].lower(), tags[k]["more"]))}
+    if not named:
+        return {}
+    starts = [m.start() for m in tags] + [len(page)]
+    words = list(accumulate(len(page[at:to].split()) for at, to in zip([0, *(m.end() for m in tags)], starts)))
+    marks = list(accumulate(((m["name"] or "").lower() in MARKS and not m["end"] for m in tags), initial=0))
+    held, until = Counter(), Counter()
+    for k in sorted(named):
+        end = ends[k][0]
+        if marks[max(end, k + 1)] > marks[k]:
+            del named[k]
+            continue
+        for name in named[k]:
+            if k >= until[name]:  # not within another one of this name
+                held[name] += words[end] - words[k]
+                until[name] = end
+    return {k: tags[k]["name"].lower() in APART - LOOSE or min(held[name] for name in found) <= SIDE_SHARE * words[-1]
+            for k, found in named.items()}
+
+
+def pieces(page: str) -> Iterator[tuple[str, str, float]]:
     """Text (``"", text``) and tags (``name, ""``; closing ones as ``/name``) in
-    page order.  Elements that are apart, comments and the like give ``-``."""
+    page order, each with its weight.  Elements passed over, comments and the
+    like give ``-``."""
     tags = list(TOKEN.finditer(page))
     ends = element_ends(tags)
-    at = k = 0
+    side = side_elements(page, tags, ends)
+    at, k, doubted = 0, 0, -1
     while k < len(tags):
         m = tags[k]
+        weight = DOUBTED if k <= doubted else 1.0
         if m.start() > at:
-            yield "", page[at:m.start()]
+            yield "", page[at:m.start()], weight
         at = m.end()
         name = (m["name"] or "").lower()
         if not name:
-            yield "-", ""
+            yield "-", "", weight
         elif m["end"]:
-            yield f"/{name}", ""
-        elif is_apart(name, m["more"]):
-            yield "-", ""
+            yield f"/{name}", "", weight
+        elif side.get(k):
+            yield "-", "", weight
             k, own = ends[k]
             if not own:
                 at = tags[k].start() if k < len(tags) else len(page)
                 continue
             at = tags[k].end()
         else:
-            yield name, ""
+            if k in side:
+                doubted = max(doubted, ends[k][0])
+            yield name, "", weight
         k += 1
     if at < len(page):
-        yield "", page[at:]
+        yield "", page[at:], DOUBTED if k <= doubted else 1.0
 
 
 def count_tags(page: str) -> Counter:
     """How often each tag stands inside, outside and at the edge of the text
     that a page marks as its main text."""
     seen, inside = Counter(), 0
-    for tag, text in pieces(page):
+    for tag, _, _ in pieces(page):
         name = tag.lstrip("/")
         if name in ("article", "main"):
             seen[name, "edge"] += 1
@@ -207,14 +247,14 @@ def main_text(page: str | None, costs: Costs) -> str:
     tokens = list(pieces(page or ""))
     best, best_from, best_to = 0.0, 0, 0
     total, begin = 0.0, 0
-    for k, (tag, text) in enumerate(tokens):
-        total += len(text.split()) if not tag else -costs.get(tag.lstrip("/"), OUTSIDE_COST / 2)
+    for k, (tag, text, weight) in enumerate(tokens):
+        total += weight * (len(text.split()) if not tag else -costs.get(tag.lstrip("/"), OUTSIDE_COST / 2))
         if total <= 0:
             total, begin = 0.0, k + 1
         elif total > best:
             best, best_from, best_to = total, begin, k + 1
     blocks, block = [], []
-    for tag, text in [*tokens[best_from:best_to], ("p", "")]:
+    for tag, text, _ in [*tokens[best_from:best_to], ("p", "", 1.0)]:
         name = tag.lstrip("/")
         if name in BLOCKS:
             blocks.append(" ".join(html.unescape("".join(block)).split()))

@@ -114,6 +114,19 @@ def test_skipped_elements_end_where_html_ends_them(page):
     assert html_text.main_text(page, html_text.tag_costs(Counter())) == "First words\nSecond words"
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="content-sidebar-wrap"><article>{}</article><div class="sidebar">More to read</div></div>',
+    '<div id="page" class="no-sidebar"><nav><a>Home</a></nav><div>{}</div></div>',
+    '<body><form action="/"><div class="menu">Home</div><h1 class="page-header">{}</h1></form></body>',
+    '<div class="text-widget">{}</div><div class="text-widget"></div><div class="footer">All rights</div>',
+    '<article>{}</article><div class="comments">' + "<p>A reader says something long</p>" * 10 + "</div>",
+])
+def test_a_name_alone_does_not_hide_the_main_text(page):
+    text = "\n".join(["Some words of the article itself"] * 5)
+    page = page.format("".join(f"<p>{line}</p>" for line in text.split("\n")))
+    assert html_text.main_text(page, html_text.tag_costs(Counter())) == text
+
+
 def test_benchmark_windows_equal_search(spark):
     item = prose(9, 30).split()
     items = [(1, " ".join(item)), (2, "short leaked answer"), (2, None), (3, ""), (4, " ".join(item[15:]))]
