@@ -187,29 +187,39 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     linked like any other.  Rows that repeat stay and share a component; a null
     id never names a component unless all its ids are null.
     """
+    return in_groups(documents, id_col, text_col, shingle, max_bits).select(id_col, "bits", "component_id")
+
+
+def in_groups(documents: DataFrame, id_col: str, text_col: str, shingle: int, max_bits: int,
+              *more: F.Column) -> DataFrame:
+    """As :func:`near_duplicates`, with ``root``, which tells groups apart even
+    if documents share an id, and ``more`` columns of each document."""
     @F.arrow_udf("long")
     def printed(text: pa.Array) -> pa.Array:
         return pa.array(fingerprints(text, shingle).view(np.int64))
 
-    rows = stored(in_small_batches(documents).select(F.col(id_col), printed(F.col(text_col)).alias("bits")), "fingerprints")
+    rows = stored(in_small_batches(documents).select(F.col(id_col), printed(F.col(text_col)).alias("bits"), *more),
+                  "fingerprints")
     prints = stored(rows.groupBy("bits").agg(F.min(id_col).alias("least")), "distinct-fingerprints")
     groups = components(near_links(prints, max_bits))
     rooted = prints.join(groups, prints.bits == groups.node, "left").select(
         "bits", "least", F.coalesce("root", "bits").alias("root"))
     named = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    return (rows.join(rooted.join(named, "root").select("bits", "component_id"), "bits")
-            .select(id_col, "bits", "component_id"))
+    return rows.join(rooted.join(named, "root").select("bits", "root", "component_id"), "bits")
 
 
 def keep_one_of_each_group(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
-    """One document of each group of near-duplicates: the one whose id names
-    the group.  Of rows that repeat this id, one stays; rows without an id are
-    kept."""
-    groups = near_duplicates(documents, id_col, text_col, shingle, max_bits)
-    first = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    kept = documents.join(first, id_col, "left_semi")
-    return kept.dropDuplicates([id_col]).unionByName(documents.where(F.col(id_col).isNull()))
+    """One document of each group of near-duplicates: one whose id names the
+    group.  Documents of different groups may share an id; rows without an id
+    are kept."""
+    text = F.xxhash64(text_col).alias("__text")
+    groups = in_groups(documents, id_col, text_col, shingle, max_bits, text)
+    first = (groups.where(F.col(id_col) == F.col("component_id")).groupBy("root", id_col)
+             .agg(F.min("__text").alias("__text")))
+    kept = documents.select("*", text).join(first, [id_col, "__text"], "left_semi")
+    return (kept.dropDuplicates([id_col, "__text"]).drop("__text")
+            .unionByName(documents.where(F.col(id_col).isNull())))
 
 
 def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

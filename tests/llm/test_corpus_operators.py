@@ -184,6 +184,13 @@ def test_near_duplicates_equal_all_pairs(spark, odd_documents):
     assert Counter((r.doc_id, r.bits % (1 << 64), r.component_id) for r in got) == want
 
 
+def test_groups_that_share_an_id_each_keep_a_document(spark):
+    a, b, c = prose(1, 80), prose(2, 80), prose(3, 80)
+    docs = spark.createDataFrame([(1, a), (1, b), (1, b), (2, a), (2, c), (3, c), (None, a)], "doc_id long, text string")
+    kept = simhash.keep_one_of_each_group(docs).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (1, b), (2, c), (None, a)])
+
+
 def test_trees_find_all_pairs_within_the_radius():
     random = np.random.default_rng(1)
     prints = np.unique(random.integers(0, 1 << 9, 300).astype(np.uint64))
