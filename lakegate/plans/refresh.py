@@ -1,9 +1,10 @@
 """Keeping a marketplace warehouse up to date from new loads only.
 
-A refresh reads the landed rows that no earlier refresh has taken, merges them
-into the stored silver tables by key and rebuilds the revenue mart from those.
-What was taken is recorded last, so a refresh that stopped half way is simply
-run again.
+A refresh finds the loads that no earlier refresh has taken, merges the keys in
+them into the stored silver tables and rebuilds the revenue mart from those.  A
+load is a file and its load time, so one that lands late with an old time is
+taken too.  What was taken is recorded last, so a refresh that stopped half way
+is simply run again.
 """
 
 from __future__ import annotations
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 from lakegate.operators.incremental import merge_new_loads
 from lakegate.operators.refine import refine
 from lakegate.plans.layers import Marketplace
+from lakegate.quality.checks import union_all
 from lakegate.sources import versions
-from lakegate.specs import MARKETPLACE
+from lakegate.specs import MARKETPLACE, Entity
 
 MART_TABLE = "fct_daily_revenue"
 
@@ -34,6 +36,21 @@ def revised_days(before: DataFrame, after: DataFrame) -> DataFrame:
         F.col("__old.revenue").alias("revenue_before"), F.col("__new.revenue").alias("revenue_after"))
 
 
+def loads_of(bronze: DataFrame, entity: Entity) -> DataFrame:
+    """The loads of a landed table: ``feed``, ``file`` and load time ``micros``."""
+    return bronze.select(F.lit(entity.name).alias("feed"), F.col(entity.file_col).alias("file"),
+                         F.unix_micros(entity.load_col).alias("micros")).distinct()
+
+
+def rows_to_merge(bronze: DataFrame, new_loads: DataFrame, entity: Entity) -> DataFrame:
+    """All landed rows of the keys that ``new_loads`` hold: the newest version of
+    a key may be in an earlier load."""
+    new = bronze.join(new_loads, F.col(entity.file_col).eqNullSafe(F.col("file"))
+                      & F.unix_micros(entity.load_col).eqNullSafe(F.col("micros")), "left_semi")
+    keys = new.select(F.col(entity.key).alias("__key")).distinct()
+    return bronze.join(keys, F.col(entity.key).eqNullSafe(F.col("__key")), "left_semi")
+
+
 def refresh(spark: SparkSession, landed: Marketplace, warehouse: str) -> DataFrame:
     """Bring the silver tables and the mart in ``warehouse`` up to date with the
     landed tables; returns the days that this revised.
@@ -41,26 +58,26 @@ def refresh(spark: SparkSession, landed: Marketplace, warehouse: str) -> DataFra
     An empty warehouse is filled.  Without new loads nothing is written and no
     day returned.
     """
-    record = versions.read_current(spark, f"{warehouse}/taken")
-    taken = {r.feed: r.micros for r in record.collect()} if record is not None else {}
-    newest, silver = {}, {}
+    taken = versions.read_current(spark, f"{warehouse}/taken_loads")
+    loads, silver, changed = [], {}, False
     for e in MARKETPLACE:
         bronze, table = landed.bronze(e), f"{warehouse}/{e.refined_table}"
-        newest[e.name] = bronze.agg(F.unix_micros(F.max(e.load_col)).alias("m")).first().m
+        loads.append(loads_of(bronze, e))
+        new = loads[-1] if taken is None else loads[-1].subtract(taken)
         stored = versions.read_current(spark, table)
         if stored is None:
             versions.write_next(refine(bronze, e), table)
-        elif newest[e.name] != taken.get(e.name):
-            since = taken.get(e.name)
-            new = bronze if since is None else bronze.where(F.col(e.load_col) > F.timestamp_micros(F.lit(since)))
-            versions.write_next(merge_new_loads(stored, new, e), table)
+            changed = True
+        elif not new.isEmpty():
+            versions.write_next(merge_new_loads(stored, rows_to_merge(bronze, new, e), e), table)
+            changed = True
         silver[e.name] = versions.read_current(spark, table)
 
     mart_dir = f"{warehouse}/{MART_TABLE}"
     before = versions.read_current(spark, mart_dir)
-    if before is not None and newest == taken:
+    if before is not None and not changed:
         return revised_days(before, before)
     versions.write_next(Marketplace(spark, None, refined=silver).daily_revenue(), mart_dir)
     after = versions.read_current(spark, mart_dir)
-    versions.write_next(spark.createDataFrame(list(newest.items()), "feed string, micros long"), f"{warehouse}/taken")
+    versions.write_next(union_all(loads), f"{warehouse}/taken_loads")
     return revised_days(after.limit(0) if before is None else before, after)

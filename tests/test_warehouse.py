@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 from conftest import assert_same, duck
+from pyspark.sql import functions as F
 from shopper_rows import write_tables
 
 from lakegate.jobs import marts, quality, storage, warehouse
@@ -60,6 +61,20 @@ def test_refreshed_warehouse_equals_a_rebuilt_one(spark, root):
     assert versions.committed(spark, f"{place}/fct_daily_revenue") == version
 
 
+def test_a_refresh_takes_loads_that_land_late_with_an_old_time(spark, small_root):
+    place = tempfile.mkdtemp(prefix="refresh-")
+    landed = Marketplace(spark, small_root)
+    shops = landed.bronze(SHOPS)
+    refresh(spark, landed, place)
+    old = (shops.limit(1).withColumn("_loaded_at", F.expr("_loaded_at - interval 9 days"))
+           .withColumn("_source_file", F.lit("late")).withColumn("shop_name", F.lit("Former name")))
+    late = old.unionByName(old.withColumn("shop_id", F.lit(-1).cast("long")))
+    now = Marketplace(spark, small_root, overrides={"shops": shops.unionByName(late)})
+    refresh(spark, now, place)
+    got = _rows(versions.read_current(spark, f"{place}/{SHOPS.refined_table}"))
+    assert got == _rows(now.silver(SHOPS)) and len(got) == landed.silver(SHOPS).count() + 1
+
+
 def test_only_replayed_rows_are_taken_out(spark):
     a, b, c = (1, "A", None, "NY"), (2, "B", "X", "NY"), (2, "B", "Y", "NY")
     landed = [(*a, DAY[0], "f"), (*a, DAY[0], "f"), (*b, DAY[0], "f"),  # the file repeats a line
