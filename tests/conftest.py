@@ -7,23 +7,15 @@ environment variable.
 
 from __future__ import annotations
 
-import decimal
 import os
 import tempfile
 
-import duckdb
 import pytest
+from reference_sql import data_root
 
 from lakegate.session import build_session, ensure_checkpoint_dir
 
 
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        raise RuntimeError("TEST_DATA_DIR must name the folder holding sf0.001, sf0.01, sf0.1")
-    return root
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("lakegate-tests", "local[4]",
@@ -44,30 +36,3 @@ def odd_root() -> str:
     if not os.path.isdir(path):
         pytest.skip("no odd-rows data set next to the scale folders")
     return path
-
-
-def duck(root: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for name in os.listdir(root):
-        if name.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM '{root}/{name}'")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return round(v, 6)
-    if isinstance(v, decimal.Decimal):
-        return float(v)
-    return v
-
-
-def rows_of(records) -> list:
-    return sorted((tuple(_norm(x) for x in r) for r in records), key=repr)
-
-
-def assert_same(df, con, sql) -> None:
-    got = rows_of(df.collect())
-    want = rows_of(con.execute(sql).fetchall())
-    assert len(got) == len(want)
-    assert got == want

@@ -1,8 +1,10 @@
 """Marts and per-user series against reference SQL, plus approximate jobs
 against their exact counterparts."""
 
+import os
+
 import pytest
-from conftest import assert_same, duck
+from reference_sql import assert_same, data_root, duck
 
 from lakegate.jobs import marts
 
@@ -48,9 +50,6 @@ def test_session_revenue_quantiles_are_members_within_rank_error(spark, small_ro
 
 
 def test_pricing_model_beats_rarity_baseline_on_held_out_cards(spark):
-    import os
-
-    from conftest import data_root
     root = os.path.join(data_root(), "sf0.01")
     rep = {(r.model, r.split): r for r in marts.pricing_model_training(spark, root).collect()}
     assert rep[("gbt", "held_out")].rows > 0

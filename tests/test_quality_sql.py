@@ -2,7 +2,7 @@
 and the odd-rows data sets."""
 
 import pytest
-from conftest import assert_same, duck
+from reference_sql import assert_same, duck
 
 from lakegate.jobs import quality, storage
 

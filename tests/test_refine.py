@@ -1,7 +1,7 @@
 """Refined tables equal their reference SQL on the stored data sets."""
 
 import pytest
-from conftest import assert_same, duck
+from reference_sql import assert_same, duck
 
 from lakegate.jobs import refined
 

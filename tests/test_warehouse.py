@@ -6,7 +6,7 @@ import os
 import tempfile
 
 import pytest
-from conftest import assert_same, duck
+from reference_sql import assert_same, duck
 from pyspark.sql import functions as F
 from shopper_rows import write_tables
 
