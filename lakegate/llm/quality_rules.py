@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from lakegate.llm.stored import corpus, in_small_batches
 from lakegate.llm.words import BETWEEN_SPACES, LINES, Texts, Words, in_chunks, mix
 
-#: Documents whose rule times and verdicts set the order.
-SAMPLE_ROWS = 2000
+#: Chunks of documents whose rule times and verdicts set the order.
+SAMPLE_CHUNKS = 16
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 CAPITALS = (np.arange(256) >= ord("A")) & (np.arange(256) <= ord("Z"))
 
@@ -138,22 +138,28 @@ def cascade(rules: list[Rule], measures: Measures) -> np.ndarray:
 
 
 def order_rules(documents: DataFrame, rules: list[Rule], text_col: str = "text",
-                sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
+                chunks: int = SAMPLE_CHUNKS) -> list[Rule]:
     """``rules`` by falling rejections per second, each judged on the sampled
     documents that the rules before it keep.  Only the order rests on the
-    sample.  Without documents the order stays as given."""
+    sample: the first documents of the table, up to ``chunks`` times half a
+    megabyte, of which Spark reads no more than it takes.  Every rule looks at
+    words, so splitting them is charged to none.  Without documents the order
+    stays as given."""
     def timed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo, hi, texts in in_chunks(batch.column(0)):
+                words = texts.words()
                 for k, rule in enumerate(rules):
+                    measures = Measures(texts)
+                    measures.words = words
                     began = time.perf_counter()
-                    bad = rule.rejects(Measures(texts))
+                    bad = rule.rejects(measures)
                     took = time.perf_counter() - began
                     yield pa.RecordBatch.from_pydict(
                         {"rule": [k], "seconds": [took], "docs": [hi - lo], "bad": [np.packbits(bad).tobytes()]})
 
-    rows = (in_small_batches(documents).select(text_col).limit(sample_rows)
-            .mapInArrow(timed, "rule long, seconds double, docs long, bad binary").collect())
+    rows = (in_small_batches(documents).select(text_col)
+            .mapInArrow(timed, "rule long, seconds double, docs long, bad binary").take(chunks * len(rules)))
     if not rows:
         return list(rules)
     seconds = [sum(r.seconds for r in rows if r.rule == k) for k in range(len(rules))]
