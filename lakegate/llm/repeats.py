@@ -25,7 +25,7 @@ from lakegate.llm.words import in_chunks, mix
 
 WINDOW = 13
 #: Windows that a task settles among themselves, and bytes of text per bucket.
-SETTLED_AT_ONCE, BUCKET_BYTES = 1_000_000, 24 << 20
+SETTLED_AT_ONCE, BUCKET_BYTES = 1_000_000, 6 << 20
 
 
 def settle(doc: np.ndarray, window: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -9,6 +9,9 @@ from lakegate.session import new_work_dir
 #: Bytes of rows that Spark hands to a Python worker at once.
 BATCH_BYTES = 4 << 20
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+#: A writing task holds a row group of whole texts in memory; Parquet's usual
+#: 128 MB of it would take more than all the rest of a task.
+ROW_GROUP_BYTES = 16 << 20
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -16,7 +19,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     that a lost executor costs no recomputation and every later step sees the
     same rows."""
     path = f"{new_work_dir(df.sparkSession, label)}/{label}.parquet"
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.options(**{"compression": "zstd", "parquet.block.size": ROW_GROUP_BYTES}).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
