@@ -4,12 +4,13 @@ A page is read as a row of words and tags.  Every word scores 1, every tag
 costs something, and the stretch with the highest total is the main text; one
 pass finds it.  What a tag costs is learned from pages whose authors marked
 the main text (``<article>`` or ``<main>``): tags seen only inside it cost
-nothing, tags seen outside cost a word, and the marks themselves cost so much
-that a stretch does not reach over them.  A small element that by its name,
-class or id is a side matter (a menu, an advert) counts as one tag with
-everything in it.  Names can mislead: an element around an article or heading is
-read like any other; so is one with much of the page's text if only its class or
-id speaks against it, but it scores less.
+nothing, tags seen outside cost a word.
+
+Before that, side matters are taken out: elements such as ``<nav>``, and those
+whose class or id names one, such as comments or a sidebar, however long they
+are.  Names can mislead, as when a whole page stands in a ``content-sidebar-wrap``;
+if the article would go with them, elements around it are read.  On a page with
+marks only what these hold is read, unless its main heading stands elsewhere.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ import html
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,15 +28,13 @@ from lakegate.llm.stored import corpus
 
 #: At most this many marked pages teach the tag costs.
 LABELLED_PAGES = 2000
-#: What a tag outside the main text costs, and one at its edge, in words.
-OUTSIDE_COST, EDGE_COST = 1.0, 200.0
-#: Elements whose class or the like says that they are a side matter are passed
-#: over while those of the same name hold at most this share of a page's words;
-#: larger ones are read, with their words and tags at this weight.
-SIDE_SHARE, DOUBTED = 1 / 3, 0.25
-
-#: Elements whose content is rarely main text.  All but those of ``LOOSE`` are
-#: defined as something else, so their size does not matter.
+#: What a tag outside the main text costs, in words.
+OUTSIDE_COST = 1.0
+#: A block of at least this many words is taken for a sentence of an article.
+SENTENCE = 8
+
+#: Elements whose content is rarely main text.  Those of ``LOOSE`` may also
+#: hold a whole page or an article's title.
 APART = set("nav header footer aside form script style template noscript iframe svg object "
             "canvas select button textarea dialog menu audio video math".split())
 LOOSE = {"form", "header"}
@@ -47,10 +45,12 @@ APART_WORDS = set("ad ads adv advert adverts advertisement advertising banner sp
                   "respond replies disqus cookie cookies consent gdpr notice popup modal overlay "
                   "newsletter subscribe subscription login signup search pagination pager copyright "
                   "disclaimer toolbar skip".split())
-#: Elements that wrap a whole page and so say nothing about their content.
-WHOLE = {"html", "body", "article", "main"}
-#: Elements that a page has for its main text.
-MARKS = {"article", "main", "h1"}
+#: An ``article`` so named is what a reader wrote.
+READER_WORDS = {"comment", "comments", "reply", "replies", "respond", "response"}
+#: Elements whose class or id says nothing about their content.
+WHOLE = {"html", "body", "main"}
+#: Elements that mark a page's main text.
+MARKS = {"article", "main"}
 #: Elements that a browser sets on lines of their own.
 BLOCKS = set("address article blockquote body center dd details div dl dt fieldset figcaption figure "
              "footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table "
@@ -73,28 +73,46 @@ UNCLOSED = {"p": ((), ()), "li": (("li",), ("ul", "ol", "menu")), "option": (("o
 #: Elements that the end tag of a ``b``, ``span`` or the like does not end.
 HOLDING = BLOCKS | APART | TABLE_PARTS
 
+#: Characters of scripts that set no spaces; two of them count as a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
+#: A tag without its end is text up to the next one, so no character is looked
+#: at from more than a few tags.
+ATTRIBUTES = r"(?:\"[^\"]*\"|'[^']*'|[^\"'<>])*+"
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|textarea|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<more>(?:\"[^\"]*\"|'[^']*'|[^\"'>])*+)>"
-    r"|<[!?/][^>]*>", re.S | re.I)
+    rf"|<(?P<raw>script|style|textarea|title)\b{ATTRIBUTES}>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?P<end>/?)(?P<name>[a-z][^\s/<>]*)(?P<more>{ATTRIBUTES})>"
+    r"|<[!?/][^<>]*>", re.S | re.I)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 Costs = dict[str, float]
+#: How surely an element is a side matter: a part of a name says so (or a tag
+#: of ``LOOSE``), a whole class, id or role does, or the element is defined so.
+MAYBE, LIKELY, SURELY = 1, 2, 3
 
 
-def side_names(name: str, attributes: str) -> set[str]:
-    """What in an element's name, class, id or role says that it is a side matter."""
+def apartness(name: str, attributes: str) -> int:
     if name in WHOLE:
-        return set()
-    found = {name} & APART
-    if attributes:
-        if re.search(r"(?<![\w-])hidden(?![\w-])", re.sub(r"\"[^\"]*\"|'[^']*'", "", attributes)):
-            found.add("hidden")
-        found |= APART_WORDS.intersection(re.findall(r"[a-z]+", " ".join(NAMED.findall(attributes)).lower()))
+        return 0
+    found = MAYBE if name in LOOSE else SURELY if name in APART else 0
+    if not attributes or found == SURELY:
+        return found
+    if name != "article" and re.search(r"(?<![\w-])hidden(?![\w-])", re.sub(r"\"[^\"]*\"|'[^']*'", "", attributes)):
+        return SURELY
+    for given in re.split(r"[\s\"']+", " ".join(NAMED.findall(attributes)).lower()):
+        words = set(re.findall("[a-z]+", given))
+        if name == "article":
+            words &= READER_WORDS
+        if words & APART_WORDS:
+            found = max(found, LIKELY if words <= APART_WORDS else MAYBE)
     return found
 
 
+def n_words(text: str) -> float:
+    return len(text.split()) + (0 if text.isascii() else len(UNSPACED.findall(text)) / 2)
+
+
 def element_ends(tags: list[re.Match]) -> dict[int, tuple[int, bool]]:
     """For each start tag, by its place in ``tags``: the tag at which its element
     ends, and whether that tag belongs to it.
@@ -145,72 +163,111 @@ def element_ends(tags: list[re.Match]) -> dict[int, tuple[int, bool]]:
     return ends
 
 
-def side_elements(page: str, tags: list[re.Match], ends: dict[int, tuple[int, bool]]) -> dict[int, bool]:
-    """Start tags of elements named as a side matter, and whether each is passed
-    over.  Those around an article or heading are left out."""
-    named = {k: found for k in ends if (found := side_names(tags[k]["name"].lower(), tags[k]["more"]))}
-    if not named:
-        return {}
-    starts = [m.start() for m in tags] + [len(page)]
-    words = list(accumulate(len(page[at:to].split()) for at, to in zip([0, *(m.end() for m in tags)], starts)))
-    marks = list(accumulate(((m["name"] or "").lower() in MARKS and not m["end"] for m in tags), initial=0))
-    held, until = Counter(), Counter()
-    for k in sorted(named):
-        end = ends[k][0]
-        if marks[max(end, k + 1)] > marks[k]:
-            del named[k]
-            continue
-        for name in named[k]:
-            if k >= until[name]:  # not within another one of this name
-                held[name] += words[end] - words[k]
-                until[name] = end
-    return {k: tags[k]["name"].lower() in APART - LOOSE or min(held[name] for name in found) <= SIDE_SHARE * words[-1]
-            for k, found in named.items()}
-
-
-def pieces(page: str) -> Iterator[tuple[str, str, float]]:
+def outermost(starts: Iterable[int], ends: dict[int, tuple[int, bool]]) -> list[tuple[int, int]]:
+    """Those elements that no other one of them holds: first tag, end tag."""
+    found, reached = [], -1
+    for k in sorted(starts):
+        if k >= reached:
+            reached = max(ends[k][0], k + 1)
+            found.append((k, reached))
+    return found
+
+
+def side_elements(page: str, tags: list[re.Match], ends: dict[int, tuple[int, bool]]) -> set[int]:
+    """Start tags of the elements to pass over."""
+    names = [(m["name"] or "").lower() for m in tags]
+    side = {k: kind for k in ends if (kind := apartness(names[k], tags[k]["more"]))}
+    if not side:
+        return set()
+
+    # Sentences, other texts, main headings and marks before each tag.
+    sentences, texts, headings, marks, block = [0], [0], [0], [0], 0.0
+    for k, m in enumerate(tags):
+        if names[k] in BLOCKS:
+            block = 0.0
+        before, to = block, tags[k + 1].start() if k + 1 < len(tags) else len(page)
+        block += n_words(page[m.end():to])
+        sentences.append(sentences[-1] + (before < SENTENCE <= block))
+        texts.append(texts[-1] + (before == 0 < block))
+        headings.append(headings[-1] + (names[k] == "h1" and not m["end"]))
+        marks.append(marks[-1] + (names[k] in MARKS and k in ends and k not in side))
+
+    def within(total: list[int], k: int) -> int:
+        return total[max(ends[k][0], k + 1)] - total[k]
+
+    marked = outermost((k for k in ends if names[k] in MARKS and k not in side), ends)
+    inside_mark = set()
+    for a, b in marked:
+        inside_mark.update(range(a, b))
+    # A title's own surroundings, such as an article's header, are no side matter.
+    side = {k: kind for k, kind in side.items() if kind == SURELY or names[k] not in HEADINGS
+            and not (within(headings, k) and (k in inside_mark or kind == MAYBE and names[k] != "header") and not within(sentences, k))}
+
+    def leaves(total: list[int], passed: set[int]) -> bool:
+        """Whether any is left, on a page with marks inside them."""
+        gone = set()
+        for k, end in outermost(passed, ends):
+            gone.update(range(k, end))
+        return any(total[k + 1] > total[k] and k not in gone for k in inside_mark or range(len(tags)))
+
+    every = set(side)
+    around = {k for k in every if side[k] < SURELY and (within(marks, k) or within(headings, k))}
+    choices = [every, every - around, {k for k in every - around if side[k] >= LIKELY}, {k for k in every if side[k] == SURELY}]
+    wanted = [sentences, texts] if inside_mark else [[a + b for a, b in zip(sentences, headings)], texts]
+    return next((passed for total in wanted for passed in choices if leaves(total, passed)), every)
+
+
+def pieces(page: str, narrow: bool = True) -> Iterator[tuple[str, str]]:
     """Text (``"", text``) and tags (``name, ""``; closing ones as ``/name``) in
-    page order, each with its weight.  Elements passed over, comments and the
-    like give ``-``."""
+    page order.  Elements passed over, comments and the like give ``-``, and so
+    does what stands outside the page's marks if ``narrow``."""
     tags = list(TOKEN.finditer(page))
     ends = element_ends(tags)
     side = side_elements(page, tags, ends)
-    at, k, doubted = 0, 0, -1
+    gone = outermost(side, ends)
+    found, at, k, skip = [], 0, 0, dict(gone)
     while k < len(tags):
         m = tags[k]
-        weight = DOUBTED if k <= doubted else 1.0
         if m.start() > at:
-            yield "", page[at:m.start()], weight
+            found.append(("", page[at:m.start()]))
         at = m.end()
         name = (m["name"] or "").lower()
-        if not name:
-            yield "-", "", weight
-        elif m["end"]:
-            yield f"/{name}", "", weight
-        elif side.get(k):
-            yield "-", "", weight
+        if k in skip:
+            found.append(("-", ""))
             k, own = ends[k]
             if not own:
                 at = tags[k].start() if k < len(tags) else len(page)
                 continue
             at = tags[k].end()
         else:
-            if k in side:
-                doubted = max(doubted, ends[k][0])
-            yield name, "", weight
+            found.append((("/" if m["end"] else "") + name if name else "-", ""))
         k += 1
     if at < len(page):
-        yield "", page[at:], DOUBTED if k <= doubted else 1.0
+        found.append(("", page[at:]))
+    return iter(within_marks(found) if narrow else found)
+
+
+def within_marks(found: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    """What the marks hold, with ``-`` between them; everything if there are no
+    marks or only others hold a main heading."""
+    depth, inside = 0, []
+    for tag, _ in found:
+        depth += tag in MARKS
+        inside.append(depth > 0)
+        depth = max(depth - (tag[:1] == "/" and tag[1:] in MARKS), 0)
+    titles = {held for (tag, _), held in zip(found, inside) if tag == "h1"}
+    if True not in inside or titles == {False}:
+        return found
+    return [piece if held else ("-", "") for k, (piece, held) in enumerate(zip(found, inside)) if held or k and inside[k - 1]]
 
 
 def count_tags(page: str) -> Counter:
-    """How often each tag stands inside, outside and at the edge of the text
-    that a page marks as its main text."""
+    """How often each tag stands inside and outside the text that a page marks
+    as its main text."""
     seen, inside = Counter(), 0
-    for tag, _, _ in pieces(page):
+    for tag, _ in pieces(page, narrow=False):
         name = tag.lstrip("/")
-        if name in ("article", "main"):
-            seen[name, "edge"] += 1
+        if name in MARKS:
             inside += -1 if tag[0] == "/" else 1
         elif name:
             seen[name, "inside" if inside > 0 else "outside"] += 1
@@ -218,26 +275,28 @@ def count_tags(page: str) -> Counter:
 
 
 def learn_costs(pages: DataFrame, html_col: str = "html", limit: int = LABELLED_PAGES) -> Costs:
-    """Cost of each tag, from up to ``limit`` pages that mark their main text."""
+    """Cost of each tag, from the first pages of the table that mark their main
+    text, up to ``limit``.  Spark reads no more of the table than that takes."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen = sum((count_tags(page) for page in batch.column(0).to_pylist()), Counter())
-            yield pa.RecordBatch.from_pydict({"tag": [t for t, _ in seen], "place": [p for _, p in seen],
-                                              "n": pa.array(seen.values(), pa.int64())})
+            for page in batch.column(0):
+                seen = count_tags(page.as_py())
+                yield pa.RecordBatch.from_pydict({"tags": [[t for t, _ in seen]], "places": [[p for _, p in seen]],
+                                                  "n": pa.array([list(seen.values())], pa.list_(pa.int64()))})
 
-    marked = pages.select(html_col).where(F.col(html_col).rlike("(?i)<(article|main)[\\s>]")).limit(limit)
-    rows = (marked.mapInArrow(counted, "tag string, place string, n long")
-            .groupBy("tag", "place").agg(F.sum("n").alias("n")).collect())
-    return tag_costs(Counter({(r.tag, r.place): r.n for r in rows}))
+    marked = pages.select(html_col).where(F.col(html_col).rlike("(?i)<(article|main)[\\s>]"))
+    seen = Counter()
+    for row in marked.mapInArrow(counted, "tags array<string>, places array<string>, n array<long>").take(limit):
+        seen.update(dict(zip(zip(row.tags, row.places), row.n)))
+    return tag_costs(seen)
 
 
 def tag_costs(seen: Counter) -> Costs:
-    costs = {}
-    for tag in {t for t, _ in seen} | PROSE | {"article", "main", "-"}:
+    costs = dict.fromkeys(MARKS, 0.0)
+    for tag in ({t for t, _ in seen} | PROSE | {"-"}) - MARKS:
         inside = seen[tag, "inside"] + (100 if tag in PROSE else 1)
-        edge = seen[tag, "edge"] + (tag in ("article", "main"))
         outside = seen[tag, "outside"] + 1
-        costs[tag] = (OUTSIDE_COST * outside + EDGE_COST * edge) / (inside + outside + edge)
+        costs[tag] = OUTSIDE_COST * outside / (inside + outside)
     return costs
 
 
@@ -247,14 +306,14 @@ def main_text(page: str | None, costs: Costs) -> str:
     tokens = list(pieces(page or ""))
     best, best_from, best_to = 0.0, 0, 0
     total, begin = 0.0, 0
-    for k, (tag, text, weight) in enumerate(tokens):
-        total += weight * (len(text.split()) if not tag else -costs.get(tag.lstrip("/"), OUTSIDE_COST / 2))
+    for k, (tag, text) in enumerate(tokens):
+        total += n_words(text) if not tag else -costs.get(tag.lstrip("/"), OUTSIDE_COST / 2)
         if total <= 0:
             total, begin = 0.0, k + 1
         elif total > best:
             best, best_from, best_to = total, begin, k + 1
     blocks, block = [], []
-    for tag, text, _ in [*tokens[best_from:best_to], ("p", "", 1.0)]:
+    for tag, text in [*tokens[best_from:best_to], ("p", "")]:
         name = tag.lstrip("/")
         if name in BLOCKS:
             blocks.append(" ".join(html.unescape("".join(block)).split()))

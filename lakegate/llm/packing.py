@@ -201,6 +201,7 @@ def encode_documents(documents: DataFrame, definition: str, id_col: str, text_co
                     [rows.column(0), pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64()),
                      pa.array([part] * len(ids), pa.int32()), pa.array(wholes, pa.int64()), pa.array(ranks, pa.int64())],
                     [id_col, "ids", "tokens", "task", "whole", "rank"])
+        pa.default_memory_pool().release_unused()
 
     return documents.select(id_col, text_col).mapInArrow(
         encoded, f"`{id_col}` {id_type}, ids binary, tokens long, task int, whole long, rank long")

@@ -172,3 +172,4 @@ def in_chunks(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, int,
         hi = max(lo + 1, int(np.searchsorted(bounds, bounds[lo] + CHUNK_BYTES, side="right")) - 1)
         yield lo, hi, Texts(data[bounds[lo]:bounds[hi]], bounds[lo:hi + 1] - bounds[lo], lower)
         lo = hi
+    pa.default_memory_pool().release_unused()  # workers live on, and keep what earlier batches took

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -127,6 +128,49 @@ def test_a_name_alone_does_not_hide_the_main_text(page):
     assert html_text.main_text(page, html_text.tag_costs(Counter())) == text
 
 
+POST = ["The old mill by the river opened again this spring", "Visitors can see how flour was made a century ago",
+        "Children may turn the small stone by hand", "The tour takes an hour and ends in the garden"]
+COMMENTS = "".join(f'<li class="comment"><article class="comment-body"><p>Reader {k} says that this was a really lovely day out '
+                   "for the whole family and more</p></article></li>" for k in range(12))  # made up
+
+
+@pytest.mark.parametrize("page", [
+    '<article>{}</article><div class="comments">' + COMMENTS + "</div>",
+    '<article>{}<section id="comments">' + COMMENTS + "</section></article>",
+    '<div>{}</div><ol class="comment-list">' + COMMENTS + "</ol>",
+    '<div>{}</div><div class="sidebar">' + "<p>Read also what our editors liked best in this long week</p>" * 20 + "</div>",
+    '<main><div class="related">' + "<article><p>A teaser of some other story that you may like to read</p></article>" * 9
+    + "</div>{}</main>",
+])
+def test_long_side_matters_stay_out(page):
+    body = "".join(f"<p>{line}</p>" for line in POST)
+    assert html_text.main_text(page.format(body), html_text.tag_costs(Counter())) == "\n".join(POST)
+
+
+def test_all_that_a_page_marks_is_read():
+    costs = html_text.tag_costs(Counter())
+    page = "<p>Log in here to see your own pages</p><main><h1>Title</h1><p>Lead</p><article><p>Body</p></article></main><p>End</p>"
+    assert html_text.main_text(page, costs) == "Title\nLead\nBody"
+    page = f"<article><p>{POST[0]}</p></article><p>Between</p><article><header><h1>Two</h1></header><p>{POST[1]}</p></article>"
+    assert html_text.main_text(page, costs) == f"{POST[0]}\nTwo\n{POST[1]}"
+
+
+@pytest.mark.parametrize("tag", ["p", "div"])
+def test_text_without_spaces(tag):
+    lines = ["河边的老磨坊今年春天重新开放了。", "游客可以看到一百年前面粉是怎样磨成的。"]
+    page = "<ul>" + "<li><a href=/>Log in</a></li>" * 4 + "</ul>" + "".join(f"<{tag}>{line}</{tag}>" for line in lines)
+    costs = html_text.tag_costs(Counter({("li", "outside"): 900, ("ul", "outside"): 900, ("a", "outside"): 900}))
+    assert html_text.main_text(page, costs) == "\n".join(lines)
+
+
+@pytest.mark.parametrize("part", ["<a b", "</a b", "<script b", "<a b='", '<a b="x\'', "<!-", "<div class=ad>", "<p class=widget-x>",
+                                  "<article><div class=comments>", "<b><i></b>", "</p>"])
+def test_broken_markup_takes_no_long_time(part):
+    began = time.perf_counter()
+    html_text.main_text(part * ((1 << 18) // len(part)), html_text.tag_costs(Counter()))
+    assert time.perf_counter() - began < 5
+
+
 def test_benchmark_windows_equal_search(spark):
     item = prose(9, 30).split()
     items = [(1, " ".join(item)), (2, "short leaked answer"), (2, None), (3, ""), (4, " ".join(item[15:]))]
