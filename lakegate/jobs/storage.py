@@ -17,6 +17,7 @@ from lakegate.plans.layers import Shopper
 from lakegate.quality import audit
 from lakegate.quality import checks as c
 from lakegate.quality.drift import orphans_by_day
+from lakegate.plans.refresh import silver_table
 from lakegate.session import new_work_dir, utc_time
 from lakegate.sources import history, versions
 from lakegate.sources.jsonl import export_jsonl, read_jsonl
@@ -81,14 +82,14 @@ def incremental_silver_upsert(spark: SparkSession, root: str,
                               cut: dt.datetime = CUT_DEFAULT) -> DataFrame:
     """Refined orders built from loads up to ``cut``, then merged with the
     loads after it, newest load winning."""
-    bronze = _orders(spark, root)
-    at = utc_time(cut)
-    table_dir = f"{new_work_dir(spark, 'silver')}/silver_orders"
-    versions.write_next(refine(bronze.where(F.col("_loaded_at") <= at), ORDERS), table_dir)
-    new = bronze.where(F.col("_loaded_at") > at)
-    merged = inc.merge_new_loads(versions.read_current(spark, table_dir), new, ORDERS)
-    versions.write_next(merged, table_dir)
-    return versions.read_current(spark, table_dir)
+    place = new_work_dir(spark, "silver")
+    table = silver_table(place, ORDERS)
+    loaded = F.col("_loaded_at") <= utc_time(cut)
+    for rows in (_orders(spark, root).where(loaded), _orders(spark, root).where(~loaded)):
+        newest = inc.newest_rows(rows, ORDERS)
+        table.stage(inc.newer_than(table.touched(newest), newest, ORDERS), f"{place}/aside")
+        table.place(spark, f"{place}/aside")
+    return table.read(spark).drop(*ORDERS.recency)
 
 
 def _rated_builder(sh: Shopper):

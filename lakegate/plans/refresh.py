@@ -1,10 +1,13 @@
 """Keeping a marketplace warehouse up to date from new loads only.
 
-A refresh finds the loads that no earlier refresh has taken, merges the keys in
-them into the stored silver tables and rebuilds the revenue mart from those.  A
+A refresh finds the loads that no earlier refresh has taken and merges their rows
+into the stored silver tables, of which it rewrites only the partitions that they
+touch.  The revenue mart follows from the orders and payments that changed.  A
 load is a file and its load time, so one that lands late with an old time is
-taken too.  What was taken is recorded last, so a refresh that stopped half way
-is simply run again.
+taken too.
+
+Everything is first written aside.  Then the run is recorded, and from there on
+it is only put in place, which the next refresh makes up for if it was cut short.
 """
 
 from __future__ import annotations
@@ -12,16 +15,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegate.operators.incremental import merge_new_loads
-from lakegate.operators.refine import refine
+from lakegate.operators import revenue_changes as rc
+from lakegate.operators.incremental import newer_than, newest_rows
 from lakegate.plans.layers import Marketplace
 from lakegate.quality.checks import union_all
 from lakegate.sources import versions
-from lakegate.specs import MARKETPLACE, Entity
+from lakegate.sources.keyed import KeyedTable
+from lakegate.sources.tables import write_and_read
+from lakegate.specs import MARKETPLACE, ORDERS, PAYMENTS, Entity
 
 MART_TABLE = "fct_daily_revenue"
 
 
+def silver_table(warehouse: str, entity: Entity) -> KeyedTable:
+    """The stored silver table of a feed, each row with the load it came in."""
+    return KeyedTable(f"{warehouse}/{entity.refined_table}", f"{entity.typed_schema_ddl()}, {entity.load_col} timestamp, "
+                      f"{entity.file_col} string", entity.key)
+
+
+def stored_tables(warehouse: str) -> dict[str, KeyedTable]:
+    return {e.name: silver_table(warehouse, e) for e in MARKETPLACE} | {
+        "paid_orders": KeyedTable(f"{warehouse}/paid_orders", rc.PAID_ORDERS, "order_id"),
+        "day_collectors": KeyedTable(f"{warehouse}/day_collectors", rc.DAY_COLLECTORS, "order_date", 0, ("collector_id",))}
+
+
 def revised_days(before: DataFrame, after: DataFrame) -> DataFrame:
     """Days whose mart row was added, removed or changed, with the revenue
     before and after.  The row without a date is a day of its own."""
@@ -42,13 +59,44 @@ def loads_of(bronze: DataFrame, entity: Entity) -> DataFrame:
                          F.unix_micros(entity.load_col).alias("micros")).distinct()
 
 
-def rows_to_merge(bronze: DataFrame, new_loads: DataFrame, entity: Entity) -> DataFrame:
-    """All landed rows of the keys that ``new_loads`` hold: the newest version of
-    a key may be in an earlier load."""
-    new = bronze.join(new_loads, F.col(entity.file_col).eqNullSafe(F.col("file"))
-                      & F.unix_micros(entity.load_col).eqNullSafe(F.col("micros")), "left_semi")
-    keys = new.select(F.col(entity.key).alias("__key")).distinct()
-    return bronze.join(keys, F.col(entity.key).eqNullSafe(F.col("__key")), "left_semi")
+def changed_revenue(spark: SparkSession, warehouse: str, aside: str, changes: dict[str, DataFrame],
+                    daily: DataFrame) -> DataFrame:
+    """Stage what changed orders and payments do to the counts behind the mart;
+    returns the figures of all days, given those before."""
+    tables = stored_tables(warehouse)
+
+    def stored(name: str, keys: DataFrame) -> DataFrame:
+        return tables[name].matches(tables[name].touched(keys), keys, "left_semi").drop("key_range")
+
+    def changed(entity: Entity) -> rc.Changed:
+        return rc.Changed(stored(entity.name, changes[entity.name]), changes[entity.name])
+
+    paid = write_and_read(rc.payments_by_order(changed(PAYMENTS)), f"{aside}/changed_payments")
+    ids = write_and_read(changes[ORDERS.name].select("order_id").union(paid.select("order_id"))
+                         .where("order_id is not null").distinct(), f"{aside}/changed_ids")
+    before = rc.Changed(stored(ORDERS.name, ids), stored("paid_orders", ids))  # orders and their payments
+    orders = (tables[ORDERS.name].matches(before.before, changes[ORDERS.name], "left_anti")
+              .unionByName(changes[ORDERS.name]))
+    paid_now = rc.added(before.after, paid, ["order_id"])
+    moved = write_and_read(rc.moved_orders(rc.Changed(before.before, orders), rc.Changed(before.after, paid_now)),
+                           f"{aside}/moved_orders")
+    counts = rc.collectors_by_day(moved)
+    seen = stored("day_collectors", counts)
+    seen_now = rc.added(seen, counts, ["order_date", "collector_id"])
+    tables["paid_orders"].stage(paid_now, f"{aside}/paid_orders")
+    tables["day_collectors"].stage(seen_now, f"{aside}/day_collectors")
+    return rc.updated_days(daily, moved, rc.Changed(seen, seen_now))
+
+
+def put_in_place(spark: SparkSession, warehouse: str) -> int:
+    """Finish the last recorded run if it has not been; returns its number."""
+    run = versions.committed(spark, f"{warehouse}/runs") or 0
+    if run != (versions.committed(spark, f"{warehouse}/placed") or 0):
+        for name, table in stored_tables(warehouse).items():
+            table.place(spark, f"{warehouse}/aside/{run % 2}/{name}")
+        versions.commit(spark, f"{warehouse}/{MART_TABLE}", run)
+        versions.commit(spark, f"{warehouse}/placed", run)
+    return run
 
 
 def refresh(spark: SparkSession, landed: Marketplace, warehouse: str) -> DataFrame:
@@ -56,28 +104,39 @@ def refresh(spark: SparkSession, landed: Marketplace, warehouse: str) -> DataFra
     landed tables; returns the days that this revised.
 
     An empty warehouse is filled.  Without new loads nothing is written and no
-    day returned.
+    day returned.  One refresh at a time.
     """
-    taken = versions.read_current(spark, f"{warehouse}/taken_loads")
-    loads, silver, changed = [], {}, False
-    for e in MARKETPLACE:
-        bronze, table = landed.bronze(e), f"{warehouse}/{e.refined_table}"
-        loads.append(loads_of(bronze, e))
-        new = loads[-1] if taken is None else loads[-1].subtract(taken)
-        stored = versions.read_current(spark, table)
-        if stored is None:
-            versions.write_next(refine(bronze, e), table)
-            changed = True
-        elif not new.isEmpty():
-            versions.write_next(merge_new_loads(stored, rows_to_merge(bronze, new, e), e), table)
-            changed = True
-        silver[e.name] = versions.read_current(spark, table)
-
-    mart_dir = f"{warehouse}/{MART_TABLE}"
+    def of_run(name: str, number: int) -> DataFrame:
+        return spark.read.parquet(versions.version_path(f"{warehouse}/{name}", number))
+
+    last = put_in_place(spark, warehouse)
+    run = last + 1
+    aside, mart_dir = f"{warehouse}/aside/{run % 2}", f"{warehouse}/{MART_TABLE}"
     before = versions.read_current(spark, mart_dir)
-    if before is not None and not changed:
+    taken = of_run("taken_loads", last) if last else None
+    loads = union_all([loads_of(landed.bronze(e), e) for e in MARKETPLACE])
+    new_loads = write_and_read(loads if taken is None else loads.subtract(taken), f"{aside}/new_loads")
+    since = {r.feed: r.micros for r in new_loads.groupBy("feed").agg(F.min("micros").alias("micros")).collect()}
+    if before is not None and not since:
         return revised_days(before, before)
-    versions.write_next(Marketplace(spark, None, refined=silver).daily_revenue(), mart_dir)
+
+    changes = {}
+    for e in MARKETPLACE:
+        rows, table = landed.bronze(e), silver_table(warehouse, e)
+        if taken is not None:  # files of earlier loads are passed over by their statistics
+            first = since.get(e.name)
+            rows = rows.where(F.lit(e.name in since) if first is None else F.col(e.load_col) >= F.timestamp_micros(F.lit(first)))
+            rows = rows.join(new_loads.where(F.col("feed") == e.name), F.col(e.file_col).eqNullSafe(F.col("file"))
+                             & F.unix_micros(e.load_col).eqNullSafe(F.col("micros")), "left_semi")
+        newest = write_and_read(newest_rows(rows, e), f"{aside}/newest_{e.name}")
+        changes[e.name] = newer_than(table.touched(newest), newest, e)
+        table.stage(changes[e.name], f"{aside}/{e.name}")
+    daily = changed_revenue(spark, warehouse, aside, changes,
+                            of_run("daily_figures", last) if last else spark.createDataFrame([], rc.DAILY))
+    versions.write_version(daily, f"{warehouse}/daily_figures", run, commit_now=False)
+    versions.write_version(rc.as_mart(of_run("daily_figures", run)), mart_dir, run, commit_now=False)
+    versions.write_version(new_loads if taken is None else taken.union(new_loads), f"{warehouse}/taken_loads", run, commit_now=False)
+    versions.commit(spark, f"{warehouse}/runs", run)
+    put_in_place(spark, warehouse)
     after = versions.read_current(spark, mart_dir)
-    versions.write_next(union_all(loads), f"{warehouse}/taken_loads")
     return revised_days(after.limit(0) if before is None else before, after)
