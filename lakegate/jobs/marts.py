@@ -97,9 +97,9 @@ def approx_session_revenue_quantiles(spark: SparkSession, root: str) -> DataFram
     sessions = Shopper(spark, root).sessions().where(F.col("session_revenue").isNotNull())
     probs = list(QUANTILE_PROBABILITIES)
     q = sessions.agg(F.percentile_approx("session_revenue", probs, QUANTILE_ACCURACY).alias("q"))
-    ps = F.array(*[F.lit(p) for p in probs])
-    return q.select(F.explode(F.arrays_zip(ps.alias("p"), F.col("q").alias("value"))).alias("z")) \
-        .select(F.col("z.p").cast("double").alias("p"), F.col("z.value").cast("double").alias("value"))
+    # Without sessions ``q`` is null, and so is each of its elements.
+    found = [F.struct(F.lit(p).alias("p"), F.col("q")[i].cast("double").alias("value")) for i, p in enumerate(probs)]
+    return q.select(F.explode(F.array(*found)).alias("z")).select("z.p", "z.value")
 
 
 _SILVER = (("silver_orders", r.SILVER_ORDERS_SQL), ("silver_payments", r.SILVER_PAYMENTS_SQL))

@@ -74,7 +74,7 @@ def run_checks(spark: SparkSession, tables: Tables, checks: Iterable[Check]) ->
             severity = c.Severity(check.get("warn_above"), check.get("fail_above", 0))
             planned.append((check, c.verdict_row(_violations(check, tables), check["check"], check["table"],
                                                  check.get("column", ""), severity)))
-        except (PySparkException, KeyError, ValueError) as why:
+        except (PySparkException, KeyError, ValueError, TypeError, AttributeError) as why:
             planned.append((check, _error(spark, check, why)))
     if not planned:
         return spark.createDataFrame([], c.VERDICT_DDL)

@@ -7,6 +7,7 @@ import pytest
 from reference_sql import assert_same, data_root, duck
 
 from lakegate.jobs import marts
+from lakegate.specs import TRANSACTIONS
 
 EXACT = ["daily_revenue", "pricing_features", "fx_normalize", "review_scores",
          "daily_revenue_rated", "event_gaps", "sessionize_events", "user_sessions",
@@ -49,6 +50,13 @@ def test_session_revenue_quantiles_are_members_within_rank_error(spark, small_ro
         assert any(abs(r - p * n) <= 0.01 * n + 1 for r in ranks)
 
 
+def test_quantiles_of_no_sessions_are_null(spark, tmp_path):
+    columns = TRANSACTIONS.raw_schema().add("_ingested_at", "timestamp")
+    spark.createDataFrame([], columns).write.parquet(f"{tmp_path}/transactions_raw.parquet")
+    got = marts.approx_session_revenue_quantiles(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in got] == [(0.5, None), (0.9, None), (0.99, None)]
+
+
 def test_pricing_model_beats_rarity_baseline_on_held_out_cards(spark):
     root = os.path.join(data_root(), "sf0.01")
     rep = {(r.model, r.split): r for r in marts.pricing_model_training(spark, root).collect()}

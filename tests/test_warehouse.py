@@ -13,7 +13,7 @@ from shopper_rows import write_tables
 from lakegate.jobs import marts, quality, storage, warehouse
 from lakegate.operators.marts import price_history
 from lakegate.plans.layers import Marketplace
-from lakegate.plans.refresh import refresh
+from lakegate.plans.refresh import refresh, silver_table
 from lakegate.quality.declared import run_checks
 from lakegate.sources import repair, versions
 from lakegate.sources.tables import read_path, read_table
@@ -26,6 +26,10 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
+def silver(spark, place, entity):
+    return silver_table(place, entity).read(spark).drop(*entity.recency)
+
+
 @pytest.fixture(params=["small_root", "odd_root"])
 def root(request):
     return request.getfixturevalue(request.param)
@@ -42,7 +46,7 @@ def test_refreshed_warehouse_equals_a_rebuilt_one(spark, root):
     revised = warehouse.marketplace_incremental_run(spark, root, warehouse=place)
     landed = Marketplace(spark, root)
     for e in MARKETPLACE:
-        assert _rows(versions.read_current(spark, f"{place}/{e.refined_table}")) == _rows(landed.silver(e))
+        assert _rows(silver(spark, place, e)) == _rows(landed.silver(e))
     mart = versions.read_current(spark, f"{place}/fct_daily_revenue")
     assert _rows(mart) == _rows(landed.daily_revenue())
 
@@ -71,7 +75,7 @@ def test_a_refresh_takes_loads_that_land_late_with_an_old_time(spark, small_root
     late = old.unionByName(old.withColumn("shop_id", F.lit(-1).cast("long")))
     now = Marketplace(spark, small_root, overrides={"shops": shops.unionByName(late)})
     refresh(spark, now, place)
-    got = _rows(versions.read_current(spark, f"{place}/{SHOPS.refined_table}"))
+    got = _rows(silver(spark, place, SHOPS))
     assert got == _rows(now.silver(SHOPS)) and len(got) == landed.silver(SHOPS).count() + 1
 
 
@@ -126,13 +130,14 @@ def test_declared_checks_on_a_made_up_table(spark):
               {"check": "accepted_values", "table": "pets", "column": "kind", "values": ["cat"]},
               {"check": "accepted_range", "table": "pets", "column": "owner", "min": 0, "max": 5},
               {"check": "accepted_range", "table": "pets", "column": "kind", "min": 0},  # text that is no number
-              {"check": "row_count", "table": "pets", "min": 5}, {"check": "smell", "table": "pets"}]
+              {"check": "row_count", "table": "pets", "min": 5}, {"check": "smell", "table": "pets"},
+              {"check": "accepted_values", "table": "pets", "column": "kind", "values": 3}]
     verdicts = run_checks(spark, tables.__getitem__, checks).collect()
     assert [(r.check_name, r.status, r.failures) for r in verdicts] == [
         ("unique", "fail", 1), ("not_null", "warn", 1), ("not_null", "error", None), ("not_null", "error", None),
         ("relationships", "warn", 2), ("orphan_rate", "pass", 0), ("accepted_values", "fail", 2),
         ("accepted_range", "fail", 2), ("accepted_range", "error", None), ("row_count", "fail", 1),
-        ("smell", "error", None)]
+        ("smell", "error", None), ("accepted_values", "error", None)]
 
 
 def test_declared_checks_are_logged(spark, small_root):
