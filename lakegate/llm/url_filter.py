@@ -7,6 +7,8 @@ labelled URLs.
 
 from __future__ import annotations
 
+import random
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -24,30 +26,49 @@ RULES = [
     ("com", "/de/", "block"),
 ]
 
-#: Words of hosts and paths that a corpus does not want, and of ordinary ones.
-UNWANTED = ["casino", "slots", "poker", "free-bets", "betting", "jackpot-win", "adult", "xxx-cams",
-            "porn", "hot-singles", "escort", "cheap-pills", "viagra", "pharma-deals", "spam",
-            "link-farm", "seo-farm", "ads", "ad-track", "click-track", "popunder", "banner-ads",
-            "warez", "crack-keygen", "malware", "free-download", "payday-loan", "replica-watches",
-            "win-prize", "lottery"]
-WANTED = ["news", "weather", "library", "university", "garden", "history", "cooking", "music",
-          "travel", "science", "health", "city-council", "museum", "school", "sports", "forum",
-          "recipes", "books", "theatre", "engineering", "wiki", "journal", "thread", "nation",
-          "other", "heritage", "tonight", "theory", "rhine", "thesis"]
-#: How a labelled word appears in a URL.  Most URLs are ordinary, and so are
-#: most of the labelled ones: a host like none of them is allowed.
-SHAPES = ["https://www.{}.example.com/en/12", "http://{}.example.net/de/345.html",
-          "https://m.{}-x.example.org/fr/67?page=2", "http://blog.{}.example/es/890/"]
-MORE_WANTED = ["https://{}er.example.com/en/1", "http://m.{}ing.example.net/fr/23/",
-               "https://blog.th{}.example.org/de/456", "http://www.{}tion.example/es/78.html"]
+#: Words of URLs that a corpus does not want: gambling, pornography, medicines
+#: by mail, stolen software, quick money, fakes, and machines that serve adverts.
+UNWANTED = """
+    bet bets betting casino casinos poker pokies slots roulette blackjack jackpot bingo lottery bookmaker wager
+    sex sexy porn porno xxx nude nudes escort escorts hentai milf camgirls cams hookup erotic fetish singles
+    viagra cialis levitra pills xanax tramadol valium steroids
+    warez keygen crack cracked nulled torrents malware spyware
+    payday loans getrich prizes winner giveaway replica rolex backlinks followers spam
+    popunder adserver adtrack clicks banners
+""".split()
+#: Words of ordinary URLs, some with an unwanted one inside.
+WANTED = """
+    news weather library university garden history cooking music travel science health council museum school sports
+    forum recipes books theatre engineering wiki journal heritage nature farming astronomy chemistry railway hospital
+    parish festival cinema orchestra kitchen cycling hiking climate energy economy parliament court police budget
+    essex sussex middlesex alphabet better diabetes betty tibet elizabeth sextant specialist socialist pillow
+    caterpillar crackers cracker camera campus cambridge scams pokemon slotting singlet winners address advent adapter
+    bannerman clickable loaning bingley porter portal pornic analysis classics assembly document therapist
+    river harbour mountain village bridge castle island station market bakery pottery weaving painting drawing
+    spanish french german italian grammar dictionary translation poetry novel letters archive records maps census
+    computer network software database compiler python kernel hardware robot sensor signal physics algebra geometry
+""".split()
+#: Words that stand beside either kind.
+BESIDE = "online free best my the new top live world city shop club web daily 24 365 home blog info net".split()
+ENDINGS = "com net org info co.uk de fr es io eu biz tv".split()
+PATHS = ["", "/", "/{w}", "/{w}/", "/en/{n}", "/{b}/{w}-{b}.html", "/index.php", "/{n}/{w}/{b}", "/a/{n}.html", "/{b}-{w}/{n}"]
+HOSTS = ["{w}.{e}", "www.{w}.{e}", "{b}{w}.{e}", "www.{w}{b}.{e}", "{b}-{w}.{e}", "{w}{n}.{e}", "{w}.{b}.{e}", "www.{b}{w}{b}.{e}"]
+#: URLs that each word appears in.
+URLS_PER_WORD = 8
 
 BUCKETS = 1 << 16
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The small built-in training table: ``url`` and ``label`` (1: block)."""
-    rows = [(shape.format(word), float(label)) for label, words in ((1, UNWANTED), (0, WANTED))
-            for word in words for shape in SHAPES + (1 - label) * MORE_WANTED]
+    """The built-in training table: ``url`` and ``label`` (1: block).  Every word
+    is put into URLs of different build; what is drawn never changes."""
+    draw = random.Random(7)
+    rows = []
+    for label, words in ((1.0, UNWANTED), (0.0, WANTED)):
+        for word in words:
+            for host in draw.sample(HOSTS, URLS_PER_WORD):
+                parts = {"w": word, "b": draw.choice(BESIDE), "e": draw.choice(ENDINGS), "n": draw.randrange(1, 1000)}
+                rows.append((f"https://{host}{draw.choice(PATHS)}".format(**parts), label))
     return spark.createDataFrame(rows, "url string, label double")
 
 
@@ -77,7 +98,7 @@ def train(labelled: DataFrame) -> PipelineModel:
     terms = HashingTF(inputCol="__grams", outputCol="__features", numFeatures=BUCKETS, binary=True)
     model = LogisticRegression(featuresCol="__features", labelCol="label", probabilityCol="__p",
                                rawPredictionCol="__raw", predictionCol="__blocked",
-                               regParam=0.01, maxIter=50)
+                               regParam=1e-4, maxIter=50, standardization=False)  # n-grams of many URLs weigh more
     rows = labelled.select("label", ngrams(host_of(F.col("url")), path_of(F.col("url"))).alias("__grams"))
     return PipelineModel([terms, model.fit(terms.transform(rows))])
 

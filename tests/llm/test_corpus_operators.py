@@ -70,6 +70,21 @@ def test_url_rules_and_model(spark):
     assert got[urls[8]].rule == "com/de/"
 
 
+def test_url_model_on_urls_of_other_builds(spark):
+    # Made-up URLs; none comes from the patterns that the model learns from.
+    unwanted = """http://m.vulkan-casino24.example/ru/igrat ftp://mirror.example/warez/office.rar http://xn--sexshop-berlin.example/
+        https://shop.example/p/viagra-100mg-no-prescription http://livecams18.example/?model=77 https://jackpotcity.example/app
+        http://payday-advance.example/apply.aspx https://freepornvideos.example/tag/a http://a.b.c.pokernights.example/
+        https://ads.example/popunder.js""".split()
+    ordinary = """https://kirche-neustadt.example/gottesdienste http://cs.uni.example/~meier/teaching/ss21.pdf https://alphabet.example/
+        https://www.riverside-primary.example/parents/term-dates https://opendata.example/api/v2/stations.json http://1.2.3.4/readme
+        https://musee-lorrain.example/expositions/2024 https://middlesexchoir.example/concerts git://code.example/parser.git
+        https://recetas.example/tortilla-de-patatas""".split()
+    urls = spark.createDataFrame([(u,) for u in unwanted + ordinary], "url string")
+    got = {r.url: r.verdict for r in url_filter.filter_urls(urls, url_filter.train(url_filter.labelled_urls(spark)), rules=[]).collect()}
+    assert sum(got[u] == "block" for u in unwanted) >= 8 and sum(got[u] == "allow" for u in ordinary) >= 9
+
+
 def test_quality_measures_equal_counting(spark, odd_documents):
     lines = ["same line here", "", "same line here", " ", "a b c a b c a b c", "#tag & <b> 50%"]
     batch = pa.array(["\n".join(lines), *[r.text for r in odd_documents.collect()]])
