@@ -243,7 +243,7 @@ def pack(documents: DataFrame, definition: str, id_col: str = "doc_id", text_col
     ranks = counts.select("task", "rest", F.coalesce(F.sum("n").over(same), F.lit(0)).alias("ranks_before"))
 
     small = docs.select(id_col, "ids", "tokens", "task", "whole", "rank", rest.alias("rest"))
-    placed = (small.join(F.broadcast(wholes), "task").join(ranks, ["task", "rest"])
+    placed = (small.join(wholes, "task").join(ranks, ["task", "rest"])
               .join(F.broadcast(tails), "rest", "left")
               .withColumn("at", F.col("base") + F.col("ranks_before") + F.col("rank"))
               .join(F.broadcast(slots.withColumnRenamed("kind", "k")),
