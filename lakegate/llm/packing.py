@@ -60,17 +60,16 @@ class Encoder:
         ids.update((w, np.array(self.by_model(w), "<u4").tobytes()) for w, d in zip(words, direct) if d)
         return ids
 
-    def encode(self, text: str) -> bytes:
-        words = text.encode().split()
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            pass
-        ids = self.encode_new([w for w in set(words) if w not in self.known])
-        if len(self.known) + len(ids) <= KNOWN_WORDS:
-            self.known.update(ids)
-            return b"".join(map(self.known.__getitem__, words))
-        return b"".join([ids[w] if w in ids else self.known[w] for w in words])
+    def encode(self, texts: list[bytes | None]) -> list[bytes]:
+        """Ids of some texts (null: none).  Words that are new in them are
+        encoded together, once each."""
+        words = [(text or b"").split() for text in texts]
+        known = self.known
+        new = self.encode_new(list(set().union(*words) - known.keys()))
+        if len(known) + len(new) <= KNOWN_WORDS:
+            known.update(new)
+            return [b"".join(map(known.__getitem__, w)) for w in words]
+        return [b"".join([new[x] if x in new else known[x] for x in w]) for w in words]
 
 
 _encoders: dict[int, Encoder] = {}
@@ -190,8 +189,8 @@ def encode_documents(documents: DataFrame, definition: str, id_col: str, text_co
             for lo in range(0, len(batch), 500):
                 rows = batch.slice(lo, 500)
                 ids, wholes, ranks = [], [], []
-                for text in rows.column(1):
-                    ids.append(encode(text.as_py() or "") + end)
+                for text_ids in encode(rows.column(1).cast(pa.binary()).to_pylist()):
+                    ids.append(text_ids + end)
                     more, rest = divmod(len(ids[-1]) // 4, window)
                     wholes.append(whole)
                     ranks.append(seen[rest])
