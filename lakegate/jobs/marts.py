@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegate.jobs._io import publish
+from lakegate.operators import card_revenue as cr
 from lakegate.operators import marts as m
 from lakegate.operators import refine as r
 from lakegate.operators import sessions as s
@@ -30,6 +31,13 @@ def card_price_history(spark: SparkSession, root: str) -> DataFrame:
     return publish(m.price_history(Marketplace(spark, root).bronze(CARDS)), "card_price_history")
 
 
+def card_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Per month and card: what was paid for orders, shared among their cards."""
+    mp = Marketplace(spark, root)
+    return publish(cr.card_revenue(mp.silver(ORDERS), mp.silver(PAYMENTS), mp.silver(ORDER_ITEMS),
+                                   m.price_history(mp.bronze(CARDS))), "card_revenue")
+
+
 def approx_daily_distinct_collectors(spark: SparkSession, root: str) -> DataFrame:
     """Per order day, an estimate of distinct paying collectors (mergeable
     sketches instead of exact distinct sets)."""
@@ -136,3 +144,6 @@ SELECT card_id, price AS market_price, _loaded_at AS valid_from,
        lead(_loaded_at) OVER (PARTITION BY card_id ORDER BY _loaded_at) AS valid_to
 FROM changes WHERE k = 1 OR price IS DISTINCT FROM before
 """
+
+CARD_REVENUE_SQL = compose(cr.CARD_REVENUE_SQL, *_SILVER, ("silver_order_items", r.SILVER_ORDER_ITEMS_SQL),
+                           ("card_price_history", CARD_PRICE_HISTORY_SQL))

@@ -11,7 +11,7 @@ from lakegate.specs import TRANSACTIONS
 
 EXACT = ["daily_revenue", "pricing_features", "fx_normalize", "review_scores",
          "daily_revenue_rated", "event_gaps", "sessionize_events", "user_sessions",
-         "user_activity"]
+         "user_activity", "card_price_history", "card_revenue"]
 
 
 @pytest.mark.parametrize("name", EXACT)
