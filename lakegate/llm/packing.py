@@ -13,6 +13,7 @@ window ends, so only the last of those windows has room left.
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -31,45 +32,49 @@ CLASS_WIDTH = 8
 END_ID = 1
 #: Words whose ids a worker remembers.
 KNOWN_WORDS = 300_000
+MARKS = string.punctuation.encode()
 
 
-class Encoder:
-    """Token ids of texts, as bytes of little-endian unsigned 32-bit numbers.
+class Encoder(dict):
+    """Token ids of words, as bytes of little-endian unsigned 32-bit numbers.
 
     For tokenizers that never join characters across white space: every word is
     encoded once and remembered.  If the tokenizer only lower-cases plain ASCII
-    words, these go straight to its model, which takes a third of the time.
+    words and takes the marks behind them apart, as in ``word,``, both parts are
+    looked up by themselves and letters go straight to its model, which takes a
+    third of the time.
     """
 
     def __init__(self, definition: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[bytes, bytes] = {}
-        self.plain = all(self.by_model(w) == self.tokenizer.encode(w.decode(), add_special_tokens=False).ids
-                         for w in (b"a", b"The", b"words", b"Tokenization", b"zqxjkv", b"USA"))
+        self.plain = all(self.by_model(word) + self.by_tokenizer(marks) == self.by_tokenizer(word + marks)
+                         for word in (b"a", b"The", b"words", b"Tokenization", b"zqxjkv", b"USA")
+                         for marks in (b"", b",", b".", b"'", b"!?)", b"&&&"))
 
     def by_model(self, word: bytes) -> list[int]:
         return [t.id for t in self.tokenizer.model.tokenize(word.lower().decode())]
 
-    def encode_new(self, words: list[bytes]) -> dict[bytes, bytes]:
-        direct = [self.plain and w.isalpha() for w in words]  # isalpha: ASCII letters only
-        other = [w for w, d in zip(words, direct) if not d]
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)
-        ids = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(other, found)}
-        ids.update((w, np.array(self.by_model(w), "<u4").tobytes()) for w, d in zip(words, direct) if d)
+    def by_tokenizer(self, word: bytes) -> list[int]:
+        return self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+
+    def __missing__(self, word: bytes) -> bytes:
+        letters = word.rstrip(MARKS)
+        if not (self.plain and letters.isalpha()):  # isalpha: ASCII letters only
+            ids = np.array(self.by_tokenizer(word), "<u4").tobytes()
+        elif letters == word:
+            ids = np.array(self.by_model(word), "<u4").tobytes()
+        else:
+            ids = self[letters] + self[word[len(letters):]]
+        if len(self) < KNOWN_WORDS:
+            self[word] = ids
         return ids
 
-    def encode(self, texts: list[bytes | None]) -> list[bytes]:
-        """Ids of some texts (null: none).  Words that are new in them are
-        encoded together, once each."""
-        words = [(text or b"").split() for text in texts]
-        known = self.known
-        new = self.encode_new(list(set().union(*words) - known.keys()))
-        if len(known) + len(new) <= KNOWN_WORDS:
-            known.update(new)
-            return [b"".join(map(known.__getitem__, w)) for w in words]
-        return [b"".join([new[x] if x in new else known[x] for x in w]) for w in words]
+    def encode(self, text: bytes | None) -> bytes:
+        """Ids of a text (null: none)."""
+        return b"".join(map(self.__getitem__, (text or b"").split()))
 
 
 _encoders: dict[int, Encoder] = {}
@@ -189,8 +194,8 @@ def encode_documents(documents: DataFrame, definition: str, id_col: str, text_co
             for lo in range(0, len(batch), 500):
                 rows = batch.slice(lo, 500)
                 ids, wholes, ranks = [], [], []
-                for text_ids in encode(rows.column(1).cast(pa.binary()).to_pylist()):
-                    ids.append(text_ids + end)
+                for text in rows.column(1).cast(pa.binary()).to_pylist():
+                    ids.append(encode(text) + end)
                     more, rest = divmod(len(ids[-1]) // 4, window)
                     wholes.append(whole)
                     ranks.append(seen[rest])
