@@ -70,9 +70,11 @@ def orphan_rows(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFr
 
     The orphan values are found on the pre-aggregated key counts (a hot key
     is one row there); only the child rows holding orphan values are then
-    picked out, with a left-semi join that AQE splits if it is skewed.
+    picked out.  The orphan values are a stage of their own, so adaptive
+    execution knows their size before that join: few are broadcast, and no
+    task sorts all rows of a hot key; many are joined by key, split if skewed.
     """
-    orphan_values = orphan_key_counts(child, fk, parent, pk).select(fk)
+    orphan_values = orphan_key_counts(child, fk, parent, pk).select(fk).hint("rebalance")
     return child.join(orphan_values, fk, "left_semi")
 
 

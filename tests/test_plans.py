@@ -6,6 +6,7 @@ from contextlib import redirect_stdout
 
 from lakegate.operators import marts
 from lakegate.plans.layers import Shopper
+from lakegate.quality import checks
 from lakegate.sources import history
 from lakegate.sources.tables import read_table
 from lakegate.specs import TRANSACTIONS
@@ -34,3 +35,10 @@ def test_newest_row_per_key_aggregates_before_the_shuffle(spark, small_root):
     plan = _plan(Shopper(spark, small_root).stg(TRANSACTIONS))
     assert "partial_max(struct(" in plan
     assert plan.index("Exchange hashpartitioning(transaction_id") < plan.index("partial_max(")
+
+
+def test_orphan_values_are_measured_before_rows_are_picked(spark):
+    child = spark.range(20).selectExpr("id", "id % 5 as parent_id")
+    orphans = checks.orphan_rows(child, "parent_id", spark.range(4).toDF("pid"), "pid")
+    assert sorted(r.id for r in orphans.collect()) == [4, 9, 14, 19]
+    assert "REBALANCE_PARTITIONS" in _plan(orphans)
