@@ -86,8 +86,7 @@ def incremental_silver_upsert(spark: SparkSession, root: str,
     table = silver_table(place, ORDERS)
     loaded = F.col("_loaded_at") <= utc_time(cut)
     for rows in (_orders(spark, root).where(loaded), _orders(spark, root).where(~loaded)):
-        newest = inc.newest_rows(rows, ORDERS)
-        table.stage(inc.newer_than(table.touched(newest), newest, ORDERS), f"{place}/aside")
+        table.stage(inc.newest_rows(rows, ORDERS), f"{place}/aside", ORDERS.recency)
         table.place(spark, f"{place}/aside")
     return table.read(spark).drop(*ORDERS.recency)
 

@@ -29,14 +29,6 @@ def newest_rows(bronze: DataFrame, entity: Entity) -> DataFrame:
     return newest.select(*entity.typed_columns(), *entity.recency)
 
 
-def newer_than(stored: DataFrame, rows: DataFrame, entity: Entity) -> DataFrame:
-    """Those of ``rows`` whose key ``stored`` lacks or has from an earlier load.
-    So rows may be merged again, or come in any order."""
-    known = stored.select(F.col(entity.key).alias("__key"), F.struct(*entity.recency).alias("__load"))
-    both = rows.join(known, F.col(entity.key).eqNullSafe(F.col("__key")), "left")
-    return both.where(F.isnull("__load") | (F.struct(*entity.recency) > F.col("__load"))).drop("__key", "__load")
-
-
 def last_stored_day(table: DataFrame, day_col: str, lookback: int = 0):
     """Greatest stored day less ``lookback`` days (a scalar), or None for an
     empty table."""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegate.operators import revenue_changes as rc
-from lakegate.operators.incremental import newer_than, newest_rows
+from lakegate.operators.incremental import newest_rows
 from lakegate.plans.layers import Marketplace
 from lakegate.quality.checks import union_all
 from lakegate.sources import versions
@@ -59,33 +59,39 @@ def loads_of(bronze: DataFrame, entity: Entity) -> DataFrame:
                          F.unix_micros(entity.load_col).alias("micros")).distinct()
 
 
+def of_loads(rows: DataFrame, loads: DataFrame, entity: Entity) -> DataFrame:
+    """Those of ``rows`` that came in one of ``loads``."""
+    return rows.join(loads.where(F.col("feed") == entity.name), F.col(entity.file_col).eqNullSafe(F.col("file"))
+                     & F.unix_micros(entity.load_col).eqNullSafe(F.col("micros")), "left_semi")
+
+
 def changed_revenue(spark: SparkSession, warehouse: str, aside: str, changes: dict[str, DataFrame],
-                    daily: DataFrame) -> DataFrame:
+                    daily: DataFrame | None) -> DataFrame:
     """Stage what changed orders and payments do to the counts behind the mart;
-    returns the figures of all days, given those before."""
+    returns the figures of all days, given those before (None: nothing is stored)."""
     tables = stored_tables(warehouse)
-
-    def stored(name: str, keys: DataFrame) -> DataFrame:
-        return tables[name].matches(tables[name].touched(keys), keys, "left_semi").drop("key_range")
-
-    def changed(entity: Entity) -> rc.Changed:
-        return rc.Changed(stored(entity.name, changes[entity.name]), changes[entity.name])
-
-    paid = write_and_read(rc.payments_by_order(changed(PAYMENTS)), f"{aside}/changed_payments")
-    ids = write_and_read(changes[ORDERS.name].select("order_id").union(paid.select("order_id"))
-                         .where("order_id is not null").distinct(), f"{aside}/changed_ids")
-    before = rc.Changed(stored(ORDERS.name, ids), stored("paid_orders", ids))  # orders and their payments
-    orders = (tables[ORDERS.name].matches(before.before, changes[ORDERS.name], "left_anti")
-              .unionByName(changes[ORDERS.name]))
-    paid_now = rc.added(before.after, paid, ["order_id"])
-    moved = write_and_read(rc.moved_orders(rc.Changed(before.before, orders), rc.Changed(before.after, paid_now)),
-                           f"{aside}/moved_orders")
-    counts = rc.collectors_by_day(moved)
-    seen = stored("day_collectors", counts)
-    seen_now = rc.added(seen, counts, ["order_date", "collector_id"])
-    tables["paid_orders"].stage(paid_now, f"{aside}/paid_orders")
-    tables["day_collectors"].stage(seen_now, f"{aside}/day_collectors")
-    return rc.updated_days(daily, moved, rc.Changed(seen, seen_now))
+    paid_orders, day_collectors = tables["paid_orders"], tables["day_collectors"]
+
+    def stored(entity: Entity, keys: DataFrame) -> DataFrame:
+        table = tables[entity.name]
+        return table.matches(table.touched(keys), keys, "left_semi").drop("key_range")
+
+    paid = rc.payments_by_order(rc.Changed(stored(PAYMENTS, changes[PAYMENTS.name]), changes[PAYMENTS.name]))
+    ids = changes[ORDERS.name].select("order_id")
+    if daily is not None:  # several reads follow, to look up what is stored
+        paid = write_and_read(paid, f"{aside}/changed_payments")
+        ids = write_and_read(ids.union(paid.select("order_id")).where("order_id is not null").distinct(), f"{aside}/changed_ids")
+    paid_before = paid_orders.touched(ids).drop("key_range")
+    paid_orders.stage_whole(rc.added(paid_before, paid, ["order_id"]), f"{aside}/paid_orders")
+    before = stored(ORDERS, ids)
+    orders = tables[ORDERS.name].matches(before, changes[ORDERS.name], "left_anti").unionByName(changes[ORDERS.name])
+    moved = write_and_read(rc.moved_orders(rc.Changed(before, orders), rc.Changed(
+        paid_before, paid_orders.staged(spark, f"{aside}/paid_orders"))), f"{aside}/moved_orders")
+    seen = day_collectors.touched(moved).drop("key_range")
+    day_collectors.stage_whole(rc.added(seen, rc.collectors_by_day(moved), ["order_date", "collector_id"]),
+                               f"{aside}/day_collectors")
+    return rc.updated_days(spark.createDataFrame([], rc.DAILY) if daily is None else daily, moved,
+                           rc.Changed(seen, day_collectors.staged(spark, f"{aside}/day_collectors")))
 
 
 def put_in_place(spark: SparkSession, warehouse: str) -> int:
@@ -122,17 +128,17 @@ def refresh(spark: SparkSession, landed: Marketplace, warehouse: str) -> DataFra
 
     changes = {}
     for e in MARKETPLACE:
-        rows, table = landed.bronze(e), silver_table(warehouse, e)
-        if taken is not None:  # files of earlier loads are passed over by their statistics
+        rows, table, place = landed.bronze(e), silver_table(warehouse, e), f"{aside}/{e.name}"
+        if taken is None:
+            table.stage(newest_rows(rows, e), place)
+            changes[e.name] = table.staged(spark, place)
+        else:  # files of earlier loads are passed over by their statistics
             first = since.get(e.name)
             rows = rows.where(F.lit(e.name in since) if first is None else F.col(e.load_col) >= F.timestamp_micros(F.lit(first)))
-            rows = rows.join(new_loads.where(F.col("feed") == e.name), F.col(e.file_col).eqNullSafe(F.col("file"))
-                             & F.unix_micros(e.load_col).eqNullSafe(F.col("micros")), "left_semi")
-        newest = write_and_read(newest_rows(rows, e), f"{aside}/newest_{e.name}")
-        changes[e.name] = newer_than(table.touched(newest), newest, e)
-        table.stage(changes[e.name], f"{aside}/{e.name}")
-    daily = changed_revenue(spark, warehouse, aside, changes,
-                            of_run("daily_figures", last) if last else spark.createDataFrame([], rc.DAILY))
+            newest = write_and_read(newest_rows(of_loads(rows, new_loads, e), e), f"{aside}/newest_{e.name}")
+            table.stage(newest, place, e.recency)
+            changes[e.name] = of_loads(table.staged(spark, place), new_loads, e)  # an older row may have stayed
+    daily = changed_revenue(spark, warehouse, aside, changes, of_run("daily_figures", last) if last else None)
     versions.write_version(daily, f"{warehouse}/daily_figures", run, commit_now=False)
     versions.write_version(rc.as_mart(of_run("daily_figures", run)), mart_dir, run, commit_now=False)
     versions.write_version(new_loads if taken is None else taken.union(new_loads), f"{warehouse}/taken_loads", run, commit_now=False)

@@ -6,11 +6,12 @@ those alone, with Spark's dynamic partition overwrite; all other files stay.
 
 Replacing partitions is not atomic, so a merge has two steps.  ``stage`` writes
 the new partitions aside; ``place`` puts them into the table and can be repeated
-until it went through.
+until it went through.  Between the two, ``staged`` reads what was written aside.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,7 +46,7 @@ class KeyedTable:
         try:
             return spark.read.schema(schema).parquet(path)
         except AnalysisException:
-            return spark.createDataFrame([], schema)
+            return spark.createDataFrame([], schema).limit(0)  # known to be empty, so joins with it cost nothing
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows; none before the first merge."""
@@ -62,18 +63,40 @@ class KeyedTable:
 
     def matches(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         """``rows`` joined with those of ``keys`` that have the same key, null
-        keys included."""
+        keys included; ``how`` is "left_semi" or "left_anti"."""
         names = (self.key, *self.also)
-        other = keys.select(*[F.col(n).alias(f"__{n}") for n in names]).distinct()
+        other = keys.select(*[F.col(n).alias(f"__{n}") for n in names])
         on = [F.col(n).eqNullSafe(F.col(f"__{n}")) for n in names]
         return rows.join(other, on, how)
 
-    def stage(self, changes: DataFrame, aside: str) -> None:
+    def stage(self, changes: DataFrame, aside: str, recency: Sequence[str] = ()) -> None:
         """Write the partitions that ``changes`` touch, as they will be, to
-        ``aside``: a changed row replaces the one with its key or is added."""
-        kept = self.matches(self.touched(changes), changes, "left_anti")
-        merged = kept.unionByName(changes.select(*kept.drop(PART).columns, self.part.alias(PART)))
-        merged.hint("rebalance", PART).write.mode("overwrite").partitionBy(PART).parquet(aside)
+        ``aside``: a changed row replaces the one with its key or is added.
+        With ``recency`` columns it replaces only a row that is older by them.
+
+        ``changes`` is read more than once if the table has rows, so store what
+        is costly to compute."""
+        stored = self.touched(changes)
+        names = stored.drop(PART).columns
+        stored, new = stored.select(*names), changes.select(*names)
+        if recency:
+            on = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in (self.key, *self.also)]
+            both = (stored.select(F.struct(*stored.columns).alias("old"))
+                    .join(new.select(F.struct(*new.columns).alias("new")), on, "full_outer"))
+            newer = F.isnull("old") | (F.struct(*[f"new.{c}" for c in recency]) > F.struct(*[f"old.{c}" for c in recency]))
+            merged = both.select(F.when(F.isnotnull("new") & newer, F.col("new")).otherwise(F.col("old")).alias("row")).select("row.*")
+        else:
+            merged = self.matches(stored, changes, "left_anti").unionByName(new)
+        self.stage_whole(merged, aside)
+
+    def stage_whole(self, rows: DataFrame, aside: str) -> None:
+        """Write ``rows``, which are all rows of their partitions, to ``aside``."""
+        (rows.withColumn(PART, self.part).hint("rebalance", PART)
+         .write.mode("overwrite").partitionBy(PART).parquet(aside))
+
+    def staged(self, spark: SparkSession, aside: str) -> DataFrame:
+        """All rows of the partitions written to ``aside``."""
+        return self._read(spark, aside).drop(PART)
 
     def place(self, spark: SparkSession, aside: str) -> None:
         """Put the partitions of ``aside`` into the table."""

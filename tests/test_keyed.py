@@ -38,6 +38,19 @@ def test_a_merge_rewrites_only_the_ranges_it_touches(spark):
     assert {x.id: x.v for x in table.read(spark).collect()} == want and table.read(spark).count() == len(want)
 
 
+def test_a_merge_by_recency_leaves_newer_rows(spark):
+    place = tempfile.mkdtemp(prefix="newer-")
+    table = KeyedTable(f"{place}/t", "id bigint, v string, load int", "id", span=10)
+    for rows in ([(1, "a", 2), (2, "a", 2), (None, "a", 2), (15, "a", 2)],
+                 [(1, "b", 1), (2, "b", 3), (None, "b", 3), (3, "b", 1)]):
+        table.stage(spark.createDataFrame(rows, table.schema), f"{place}/aside", ["load"])
+        table.place(spark, f"{place}/aside")
+    want = {(1, "a", 2), (2, "b", 3), (None, "b", 3), (3, "b", 1), (15, "a", 2)}
+    got = [tuple(x) for x in table.read(spark).collect()]
+    assert set(got) == want and len(got) == len(want)
+    assert {x.id for x in table.staged(spark, f"{place}/aside").collect()} == {1, 2, 3, None}  # 15 lies in another range
+
+
 def landed(spark, loads):
     """Landed orders and payments of some loads; the other feeds are empty."""
     given = {"orders": [], "payments": []}
