@@ -42,3 +42,8 @@ def test_orphan_values_are_measured_before_rows_are_picked(spark):
     orphans = checks.orphan_rows(child, "parent_id", spark.range(4).toDF("pid"), "pid")
     assert sorted(r.id for r in orphans.collect()) == [4, 9, 14, 19]
     assert "REBALANCE_PARTITIONS" in _plan(orphans)
+
+
+def test_both_verdicts_on_a_key_count_its_values_once(spark):
+    verdicts = checks.key_verdicts(spark.range(20).toDF("k"), "t", "k")
+    assert _plan(verdicts).count("Range (") == 1
