@@ -69,7 +69,8 @@ def labelled_urls(spark: SparkSession) -> DataFrame:
             for host in draw.sample(HOSTS, URLS_PER_WORD):
                 parts = {"w": word, "b": draw.choice(BESIDE), "e": draw.choice(ENDINGS), "n": draw.randrange(1, 1000)}
                 rows.append((f"https://{host}{draw.choice(PATHS)}".format(**parts), label))
-    return spark.createDataFrame(rows, "url string, label double")
+    # A trained model keeps its rows' session, which cannot go to the tasks once it has observed a write.
+    return spark.newSession().createDataFrame(rows, "url string, label double")
 
 
 def host_of(url: Column) -> Column:
